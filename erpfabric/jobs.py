@@ -8,12 +8,19 @@ write put their output under a fresh folder inside the session's shared folder (
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpfabric.operators.changes import apply_changes, change_feed
-from erpfabric.operators.quality import PROCUREMENT_RULES, integrity_checks, require_valid, validate
+from erpfabric.operators.quality import (
+    PROCUREMENT_RULES,
+    ValidationError,
+    integrity_checks,
+    require_valid,
+    validate,
+)
 from erpfabric.operators.quality import column_null_counts as quality_column_null_counts
 from erpfabric.plans import finance as fin
 from erpfabric.plans import forecast as fc
@@ -30,6 +37,8 @@ from erpfabric.sources.jde import extract_jde as _extract_jde
 from erpfabric.sources.landing import Landing
 from erpfabric.sources.sap import extract_sap as _extract_sap
 
+log = logging.getLogger(__name__)
+
 # Reference instant of the nightly run: days to delivery count from here.
 AS_OF = dt.datetime(2025, 2, 20, 12, 0, 0)
 
@@ -117,12 +126,29 @@ def _load_mart(df: DataFrame, key: str, table: str, label: str, run_ts: dt.datet
     return replace_table(df, table, f"{base}/warehouse/{table}")
 
 
+def _gated_load(gate: DataFrame, mart: DataFrame, key: str, table: str, label: str) -> DataFrame:
+    """Loads ``mart`` only when every rule of the validation report ``gate`` passes.
+
+    On a violation nothing is written and the mart is returned as computed, unloaded.
+    """
+    try:
+        require_valid(gate)
+    except ValidationError as err:
+        log.warning("%s: %s; nothing was written", label, err)
+        return mart
+    return _load_mart(mart, key, table, label, AS_OF)
+
+
 def procurement_mart_sap(spark: SparkSession, root: str) -> DataFrame:
-    """Procurement job on SAP: extract, validate, aggregate, stage and load ERP_PROCUREMENT."""
+    """Procurement job on SAP: extract, validate, aggregate, stage and load ERP_PROCUREMENT.
+
+    The validation rules run over the extract before any write; when one fails nothing is
+    written and the unloaded mart is returned.
+    """
     sap = extract_sap(spark, root)
-    require_valid(validate(sap, PROCUREMENT_RULES))
     mart = proc.procurement_mart(sap, AS_OF)
-    return _load_mart(mart, "procurement", "ERP_PROCUREMENT", "procurement_mart_sap", AS_OF)
+    return _gated_load(validate(sap, PROCUREMENT_RULES), mart, "procurement", "ERP_PROCUREMENT",
+                       "procurement_mart_sap")
 
 
 def procurement_mart_sap_by_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -133,11 +159,13 @@ def procurement_mart_sap_by_schedule(spark: SparkSession, root: str) -> DataFram
 
 
 def procurement_mart_all_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Procurement mart over all five purchasing ERPs, staged and loaded as ERP_PROCUREMENT."""
-    require_valid(validate(extract_sap(spark, root), PROCUREMENT_RULES))
-    lines = standardize_purchase_lines(spark, root)
-    mart = proc.procurement_mart(lines, AS_OF)
-    return _load_mart(mart, "procurement", "ERP_PROCUREMENT", "procurement_mart_all_sources", AS_OF)
+    """Procurement mart over all five purchasing ERPs, staged and loaded as ERP_PROCUREMENT.
+
+    Gated like :func:`procurement_mart_sap` by the rules over the SAP extract.
+    """
+    gate = validate(extract_sap(spark, root), PROCUREMENT_RULES)
+    mart = proc.procurement_mart(standardize_purchase_lines(spark, root), AS_OF)
+    return _gated_load(gate, mart, "procurement", "ERP_PROCUREMENT", "procurement_mart_all_sources")
 
 
 def stage_partitioned_procurement(spark: SparkSession, root: str) -> DataFrame:
