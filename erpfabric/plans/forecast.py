@@ -6,9 +6,10 @@ Every model is fitted per series with grouped aggregates (``regr_slope``,
 work spreads over series. Time is measured in years since 1970 so that the daily dates
 of the horizon and the monthly history share one axis.
 
-The seasonal model is a least-squares line plus the mean residual of each calendar month.
-With fewer than two years of history a calendar month has at most one observation and its
-mean residual would reproduce the input exactly, so shorter series use the trend alone.
+The seasonal model is a line plus one level per calendar month, fitted exactly by least
+squares with calendar-month fixed effects. With fewer than two years of history a calendar
+month has at most one observation and its level would reproduce the input exactly, so
+shorter series use the line alone.
 """
 
 from __future__ import annotations
@@ -27,15 +28,21 @@ def _t(date: Column) -> Column:
 
 
 def fit_seasonal(history: DataFrame, by: list[str], date: str, y: str, min_points: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Fits trend + calendar-month seasonality per group ``by``.
-
-    Returns (fit, season): ``fit`` has one row per group with a, b, n, tbar, sxx, sigma and
-    the last date; ``season`` has one row per group and calendar month with its effect.
+    """Fits trend + calendar-month seasonality per group ``by`` by least squares.
+
+    With two years of history or more the model is y = b x t + alpha(month), solved exactly
+    with calendar-month fixed effects: b comes from t and y centred within each calendar
+    month, alpha(month) = mean y - b x mean t of that month. Shorter histories get the plain
+    least-squares line. Returns (fit, season): ``fit`` has one row per group with a, b, n,
+    tbar, sxx, sigma and the last date; ``season`` one row per group and calendar month
+    (``_m``) with its ``effect`` around a.
     """
-    h = history.select(*by, F.col(date).alias("_ds"), F.col(y).cast("double").alias("_y")).withColumn("_t", _t(F.col("_ds")))
-    fit = h.groupBy(*by).agg(
-        F.regr_intercept("_y", "_t").alias("a"),
-        F.regr_slope("_y", "_t").alias("b"),
+    h = history.select(*by, F.col(date).alias("_ds"), F.col(y).cast("double").alias("_y")).withColumns(
+        {"_t": _t(F.col("_ds")), "_m": F.month(F.col("_ds"))}
+    )
+    line = h.groupBy(*by).agg(
+        F.regr_intercept("_y", "_t").alias("a0"),
+        F.regr_slope("_y", "_t").alias("b0"),
         F.count("_y").alias("n"),
         F.avg("_t").alias("tbar"),
         F.regr_sxx("_y", "_t").alias("sxx"),
@@ -43,33 +50,46 @@ def fit_seasonal(history: DataFrame, by: list[str], date: str, y: str, min_point
         F.min("_ds").alias("first_ds"),
         F.max("_ds").alias("last_ds"),
     ).where(F.col("n") >= min_points)
-    # A flat time axis (all dates equal) has no slope: fall back to the mean level.
-    fit = fit.withColumns({
-        "a": F.coalesce(F.col("a"), F.col("ybar")),
-        "b": F.coalesce(F.col("b"), F.lit(0.0)),
-        "seasonal": F.months_between(F.col("last_ds"), F.col("first_ds")) >= 23,
-    })
-    resid = h.join(fit.select(*by, "a", "b", "seasonal"), by, "inner").withColumn(
-        "_r", F.col("_y") - (F.col("a") + F.col("b") * F.col("_t"))
+    months = h.groupBy(*by, "_m").agg(F.avg("_t").alias("_tm"), F.avg("_y").alias("_ym"))
+    within = (
+        h.join(months, [*by, "_m"], "inner")
+        .withColumns({"_dt": F.col("_t") - F.col("_tm"), "_dy": F.col("_y") - F.col("_ym")})
+        .groupBy(*by)
+        .agg(F.sum(F.col("_dt") * F.col("_dy")).alias("_sxy_w"), F.sum(F.col("_dt") * F.col("_dt")).alias("_sxx_w"))
+    )
+    fit = line.join(within, by, "left").withColumn(
+        "seasonal",
+        (F.months_between(F.col("last_ds"), F.col("first_ds")) >= 23) & (F.col("_sxx_w") > 1e-12),
     )
-    season = (
-        resid.where(F.col("seasonal"))
-        .groupBy(*by, F.month("_ds").alias("_m"))
-        .agg(F.avg("_r").alias("effect"))
+    # A flat time axis (all dates equal) has no slope: the line falls back to the mean level.
+    fit = fit.withColumn(
+        "b",
+        F.when(F.col("seasonal"), F.col("_sxy_w") / F.col("_sxx_w")).otherwise(F.coalesce(F.col("b0"), F.lit(0.0))),
+    )
+    alpha = months.join(fit.where(F.col("seasonal")).select(*by, "b"), by, "inner").withColumn(
+        "_alpha", F.col("_ym") - F.col("b") * F.col("_tm")
+    )
+    level = alpha.groupBy(*by).agg(F.avg("_alpha").alias("_a_season"))
+    fit = fit.join(level, by, "left").withColumn(
+        "a",
+        F.when(F.col("seasonal"), F.col("_a_season")).otherwise(F.coalesce(F.col("a0"), F.col("ybar"))),
+    )
+    season = alpha.join(level, by, "inner").select(
+        *by, "_m", (F.col("_alpha") - F.col("_a_season")).alias("effect")
     )
     # Residual spread around the full model, for prediction intervals.
     r2 = (
-        resid.withColumn("_m", F.month("_ds"))
+        h.join(fit.select(*by, "a", "b"), by, "inner")
         .join(season, [*by, "_m"], "left")
-        .withColumn("_e", F.col("_r") - F.coalesce(F.col("effect"), F.lit(0.0)))
+        .withColumn("_e", F.col("_y") - (F.col("a") + F.col("b") * F.col("_t") + F.coalesce(F.col("effect"), F.lit(0.0))))
         .groupBy(*by)
         .agg(F.sum(F.col("_e") * F.col("_e")).alias("sse"), F.count("_e").alias("_n"))
     )
     fit = fit.join(r2, by, "left").withColumn(
         "sigma",
         F.when(F.col("_n") > 2, F.sqrt(F.col("sse") / (F.col("_n") - 2))).otherwise(F.lit(0.0)),
-    ).drop("sse", "_n")
-    return fit, season
+    )
+    return fit.select(*by, "a", "b", "n", "tbar", "sxx", "sigma", "first_ds", "last_ds", "seasonal"), season
 
 
 def predict(dates: DataFrame, fit: DataFrame, season: DataFrame, by: list[str], date: str) -> DataFrame:
