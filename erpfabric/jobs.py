@@ -99,16 +99,8 @@ def extract_teamsystem(spark: SparkSession, root: str) -> DataFrame:
 def standardize_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     """All five purchasing ERPs as canonical purchase lines, labelled by source."""
     t = Landing(spark, root)
-    current = feed.current_lines(t.po_feed)
-    return proc.union_sources(
-        {
-            "SAP": _extract_sap(t.ekko, t.ekpo, t.eket),
-            "TOTVS": feed.extract_totvs(current),
-            "Datasul": feed.extract_datasul(current),
-            "Senior": feed.extract_senior(current),
-            "Teamsystem": feed.extract_teamsystem(current),
-        }
-    )
+    sap = proc.standardize(_extract_sap(t.ekko, t.ekpo, t.eket), "SAP")
+    return sap.unionByName(feed.feed_lines(feed.current_lines(t.po_feed)))
 
 
 # ---------------------------------------------------------------- procurement mart
@@ -119,11 +111,19 @@ def sap_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return validate(extract_sap(spark, root), PROCUREMENT_RULES)
 
 
-def _load_mart(df: DataFrame, key: str, table: str, label: str, run_ts: dt.datetime) -> DataFrame:
+def _stage_and_load(df: DataFrame, base: str, key: str, table: str, run_ts: dt.datetime) -> DataFrame:
+    """Stages a Parquet copy, then loads the warehouse table from that copy.
+
+    The mart is computed once: the table load and everything after it read the staged
+    files, which also cuts the lineage back to the raw tables.
+    """
     spark = df.sparkSession
-    base = run_dir(spark, label)
-    stage_parquet(df, base, key, run_ts)
-    return replace_table(df, table, f"{base}/warehouse/{table}")
+    staged = stage_parquet(df, base, key, run_ts)
+    return replace_table(spark.read.parquet(staged), table, f"{base}/warehouse/{table}")
+
+
+def _load_mart(df: DataFrame, key: str, table: str, label: str, run_ts: dt.datetime) -> DataFrame:
+    return _stage_and_load(df, run_dir(df.sparkSession, label), key, table, run_ts)
 
 
 def _gated_load(gate: DataFrame, mart: DataFrame, key: str, table: str, label: str) -> DataFrame:
@@ -575,7 +575,5 @@ def erp_nightly_run(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "erp_nightly_run")
     counts = []
     for table, (key, df) in marts.items():
-        stage_parquet(df, base, key, AS_OF)
-        loaded = replace_table(df, table, f"{base}/warehouse/{table}")
-        counts.append((table, loaded.count()))
+        counts.append((table, _stage_and_load(df, base, key, table, AS_OF).count()))
     return spark.createDataFrame(counts, "Mart string, Rows bigint")

@@ -19,7 +19,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
@@ -27,10 +27,20 @@ from erpfabric.session import shared_dir
 
 
 def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, checkpointed to the shared folder.
+
+    The input is persisted while the range bounds are sampled and the checkpoint is
+    written, so it is computed once rather than once per job; the checkpoint then cuts the
+    lineage, so a lost executor recomputes nothing before it.
+    """
     spark = df.sparkSession
     shared_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return src.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    finally:
+        src.unpersist()
 
 
 def global_rolling_mean(
@@ -50,7 +60,7 @@ def global_rolling_mean(
         for pdf in batches:
             count += len(pdf)
             if keep:
-                buf.extend(pdf[value].astype("float64").tolist())
+                buf.extend(pdf[value].astype("float64").to_numpy()[-keep:].tolist())
         yield pd.DataFrame({"pid": [pid], "n": [count], "tail": [list(buf)]})
 
     meta = (

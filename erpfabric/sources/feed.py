@@ -325,3 +325,77 @@ def standardized_events(parsed: DataFrame) -> DataFrame:
         payload_field(lambda s: s.status).alias("Status"),
     )
 
+
+
+# Extract filters per source: (approved status, since text in the source's date format,
+# extra line condition).
+EXTRACT_RULES = {
+    "TOTVS": ("APROVADO", "20240101", None),
+    "Datasul": ("APROVADO", "2024-01-01", ("SITUACAO", "CONFIRMADO")),
+    "Senior": ("APROVADO", "2024-01-01", None),
+    "Teamsystem": ("APPROVATO", "20240101", None),
+}
+
+# Canonical purchase-line fields of each feed source: canonical name -> native field.
+CANONICAL_FIELDS = {
+    "TOTVS": {"Vendor": "FORNECEDOR_ID", "PaymentTerms": "COND_PAGTO", "DeliveredQty": "QTD_ENTREGUE",
+              "Discount": "DESCONTO"},
+    "Datasul": {"Vendor": "COD_FORNEC", "DeliveredQty": "QTD_ENTREGUE", "DiscountPct": "DESCONTO_ITEM"},
+    "Senior": {"DeliveryDate": "DATA_ENTREGA"},
+    "Teamsystem": {"DeliveryDate": "DATA_CONSEGNA"},
+}
+
+
+def feed_lines(current: DataFrame) -> DataFrame:
+    """The extracts of all four feed sources as canonical purchase lines, in one pass.
+
+    Equal to the union of the four per-source extracts after standardization, but the
+    current lines are scanned and their payloads parsed once for all sources.
+    """
+    parsed = current
+    for s in FEED_SOURCES.values():
+        parsed = parsed.withColumn(
+            _struct_col(s), F.when(F.col("source") == F.lit(s.name), F.from_json(F.col("Payload"), s.schema))
+        )
+
+    def pick(fn) -> Column:
+        branches = []
+        for s in FEED_SOURCES.values():
+            value = fn(s, F.col(_struct_col(s)))
+            if value is not None:
+                branches.append(F.when(F.col("source") == F.lit(s.name), value))
+        return F.coalesce(*branches) if branches else F.lit(None)
+
+    def keep(s: FeedSource, c: Column) -> Column:
+        status, since, extra = EXTRACT_RULES[s.name]
+        cond = (c[s.status] == F.lit(status)) & (c[s.order_date] >= F.lit(since))
+        if extra:
+            cond = cond & (c[extra[0]] == F.lit(extra[1]))
+        return cond
+
+    def canonical(name: str, dtype: str) -> Column:
+        def one(s: FeedSource, c: Column):
+            native = CANONICAL_FIELDS[s.name].get(name)
+            if native is None:
+                return None
+            if name == "DeliveryDate":
+                return text_date(c[native], "yyyyMMdd" if s.name == "Teamsystem" else "yyyy-MM-dd")
+            return c[native]
+        return pick(one).cast(dtype).alias(name)
+
+    kept = parsed.where(F.coalesce(pick(keep), F.lit(False)))
+    return kept.select(
+        F.col("source").alias("Source"),
+        F.col("PurchaseOrder"),
+        F.col("LineNo"),
+        pick(lambda s, c: c[s.item]).cast("string").alias("Item"),
+        pick(lambda s, c: c[s.quantity]).cast("decimal(18,4)").alias("Quantity"),
+        pick(lambda s, c: c[s.unit_price]).cast("decimal(18,4)").alias("UnitPrice"),
+        pick(lambda s, c: text_date(c[s.order_date], s.date_format)).alias("OrderDate"),
+        canonical("DeliveryDate", "date"),
+        canonical("Vendor", "string"),
+        canonical("DeliveredQty", "decimal(18,4)"),
+        canonical("Discount", "decimal(18,4)"),
+        canonical("DiscountPct", "decimal(18,4)"),
+        canonical("PaymentTerms", "string"),
+    )
