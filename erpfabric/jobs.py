@@ -577,3 +577,10 @@ def erp_nightly_run(spark: SparkSession, root: str) -> DataFrame:
     for table, (key, df) in marts.items():
         counts.append((table, _stage_and_load(df, base, key, table, AS_OF).count()))
     return spark.createDataFrame(counts, "Mart string, Rows bigint")
+
+
+def supplier_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor and month, delivery, delay, payment and discount features from earlier
+    months only, with the vendor's category: inputs for supplier-reliability models."""
+    t = Landing(spark, root)
+    return sup.supplier_features(standardize_purchase_lines(spark, root), t.po_history, t.vendor_master)

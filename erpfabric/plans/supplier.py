@@ -10,7 +10,7 @@ map-side, so a hot vendor or item does not land in one task unreduced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpfabric.functions.columns import pct, safe_ratio
@@ -404,3 +404,58 @@ def allocate_labor_cost(lines: DataFrame, payroll_usd: DataFrame) -> DataFrame:
         (F.col("PayrollUSD") * safe_ratio(F.col("ItemSpend"), F.col("MonthSpend"))).alias("AllocatedLaborCost"),
     )
 
+
+
+def supplier_features(lines: DataFrame, history: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Model-ready supplier features per (Source, Vendor, Month), from earlier months only.
+
+    For every month in which a vendor has purchase lines (by order date): Lines that month,
+    and from all earlier calendar months only, so a feature never sees the month it
+    describes: PriorDeliveries and PriorLateRate (goods receipts posted after the item's due
+    date), PriorMeanDelayDays (posting minus due date), PriorMeanPaymentDays (invoice to
+    payment, by payment month), PriorDiscountShare (share of lines with a discount) and the
+    vendor's master Category. Each input is first reduced to one row per vendor and month,
+    so the per-vendor windows hold months, never raw rows.
+    """
+    sp = lines.dropDuplicates().where(F.col("Vendor").isNotNull())
+    vend = order_vendors(lines)
+    line_m = sp.groupBy("Source", "Vendor", F.trunc("OrderDate", "month").alias("Month")).agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.count_if((F.coalesce(F.col("Discount"), F.lit(0)) > 0) | (F.coalesce(F.col("DiscountPct"), F.lit(0)) > 0)).alias("_disc"),
+    ).where(F.col("Month").isNotNull())
+    dl = deliveries(lines, history).join(vend, ORDER_KEY, "inner")
+    del_m = dl.groupBy("Source", "Vendor", F.trunc("PostingDate", "month").alias("Month")).agg(
+        F.count(F.lit(1)).alias("_del"),
+        F.count_if(F.col("Late")).alias("_late"),
+        F.sum(F.datediff("PostingDate", "DueDate")).alias("_delay"),
+    )
+    paid = ap_cycle_time(history).where(F.col("APCycleTime").isNotNull()).join(vend, ORDER_KEY, "inner")
+    pay_m = paid.groupBy("Source", "Vendor", F.trunc("PaymentDate", "month").alias("Month")).agg(
+        F.count(F.lit(1)).alias("_paid"), F.sum("APCycleTime").alias("_paydays")
+    )
+    keys = ["Source", "Vendor", "Month"]
+    allm = line_m.join(del_m, keys, "full_outer").join(pay_m, keys, "full_outer")
+    month_index = F.year("Month") * 12 + F.month("Month")
+    w = Window.partitionBy("Source", "Vendor").orderBy(month_index).rangeBetween(Window.unboundedPreceding, -1)
+
+    def prior(c: str) -> Column:
+        return F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0))).over(w), F.lit(0))
+
+    feats = allm.select(
+        *keys, "Lines",
+        prior("_del").alias("PriorDeliveries"), prior("_late").alias("_pl"), prior("_delay").alias("_pd"),
+        prior("_paid").alias("_pp"), prior("_paydays").alias("_ppd"),
+        prior("Lines").alias("_plines"), prior("_disc").alias("_pdisc"),
+    ).where(F.col("Lines").isNotNull())
+    cat = vendors.dropDuplicates().select(F.col("Source"), F.col("VendorId").alias("Vendor"), F.col("Category"))
+    feats = feats.join(cat, ["Source", "Vendor"], "left")
+    return feats.select(
+        *keys,
+        F.col("Lines").cast("bigint").alias("Lines"),
+        F.col("PriorDeliveries").cast("bigint").alias("PriorDeliveries"),
+        safe_ratio(F.col("_pl"), F.col("PriorDeliveries")).alias("PriorLateRate"),
+        safe_ratio(F.col("_pd"), F.col("PriorDeliveries")).alias("PriorMeanDelayDays"),
+        safe_ratio(F.col("_ppd"), F.col("_pp")).alias("PriorMeanPaymentDays"),
+        safe_ratio(F.col("_pdisc"), F.col("_plines")).alias("PriorDiscountShare"),
+        F.col("Category").alias("VendorCategory"),
+    )
