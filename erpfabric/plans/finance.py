@@ -331,3 +331,46 @@ def procurement_payroll_usd(balances: DataFrame, accounts: DataFrame, fx_rates:
     rated = rate_in_force(rows, fx_rates, "CURRENCY", "Period").where(F.col("Rate").isNotNull())
     usd = (F.col("VALUE").cast("decimal(19,4)") * F.col("Rate").cast("decimal(18,6)")).cast("double")
     return rated.groupBy(F.col("Period").alias("Month")).agg(F.sum(usd).alias("PayrollUSD"))
+
+
+# Accounting standards of the GAAP/IFRS bridge.
+STANDARDS = ("LOCAL_GAAP", "IFRS")
+
+
+def gaap_ifrs_bridge(monthly: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Each monthly balance under local GAAP and IFRS, and the difference between them.
+
+    ``adjustments`` holds AccountCode, Entity, Period, Standard ('LOCAL_GAAP' or 'IFRS') and
+    Amount; they are summed per key and standard before the join, so several adjustments
+    never multiply balance rows. A missing adjustment counts 0.
+    """
+    keys = ["AccountCode", "Entity", "Period"]
+    adj = adjustments.groupBy(*keys).pivot("Standard", list(STANDARDS)).agg(F.sum("Amount"))
+    df = monthly.select(*keys, "Amount").join(adj, keys, "left")
+    local = (F.col("Amount") + F.coalesce(F.col("LOCAL_GAAP"), F.lit(0))).cast("decimal(28,4)")
+    ifrs = (F.col("Amount") + F.coalesce(F.col("IFRS"), F.lit(0))).cast("decimal(28,4)")
+    return df.select(
+        *keys, "Amount", local.alias("LocalGAAP"), ifrs.alias("IFRS"), (ifrs - local).cast("decimal(28,4)").alias("Difference")
+    )
+
+
+# Ageing buckets of overdue receivables: (label, first day overdue, last day overdue).
+AGEING_BUCKETS = (("Overdue1to30", 1, 30), ("Overdue31to60", 31, 60), ("Overdue61to90", 61, 90), ("OverdueOver90", 91, None))
+
+
+def credit_exposure(receivables: DataFrame, as_of) -> DataFrame:
+    """Open receivables per customer, not yet due and aged by days overdue at ``as_of``.
+
+    ``receivables`` holds Customer, DueDate and OpenAmount (one row per open item).
+    """
+    overdue = F.datediff(F.lit(as_of), F.col("DueDate"))
+
+    def bucket(lo: int, hi: int | None) -> Column:
+        cond = overdue >= lo if hi is None else overdue.between(lo, hi)
+        return F.coalesce(F.sum(F.when(cond, F.col("OpenAmount"))), F.lit(0)).cast("decimal(28,4)")
+
+    return receivables.groupBy("Customer").agg(
+        F.coalesce(F.sum("OpenAmount"), F.lit(0)).cast("decimal(28,4)").alias("OpenAmount"),
+        F.coalesce(F.sum(F.when(overdue <= 0, F.col("OpenAmount"))), F.lit(0)).cast("decimal(28,4)").alias("NotDue"),
+        *[bucket(lo, hi).alias(name) for name, lo, hi in AGEING_BUCKETS],
+    )

@@ -14,6 +14,8 @@ shorter series use the line alone.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,10 +119,12 @@ def series_forecast(monthly: DataFrame, by=("AccountCode", "Entity"), horizon_da
     return predict(rows, fit, season, by, "ds").select(*by, "ds", "IsHistory", "Actual", "Forecast")
 
 
-def forecast_interval(monthly: DataFrame, by=("AccountCode", "Entity"), level_z: float = Z_80, horizon_days: int = 90) -> DataFrame:
-    """Prediction intervals around :func:`series_forecast`: Forecast +/- z x sigma x
-    sqrt(1 + 1/n + (t - tbar)^2 / Sxx), which widens with distance from the history."""
+def forecast_interval(monthly: DataFrame, by=("AccountCode", "Entity"), level: float = 0.8, horizon_days: int = 90) -> DataFrame:
+    """Prediction intervals around :func:`series_forecast` at a two-sided ``level``:
+    Forecast +/- z x sigma x sqrt(1 + 1/n + (t - tbar)^2 / Sxx), which widens with distance
+    from the history."""
     by = list(by)
+    level_z = Z_80 if level == 0.8 else NormalDist().inv_cdf(0.5 + level / 2)
     fc = series_forecast(monthly, by, horizon_days)
     fit, _ = fit_seasonal(monthly, by, "Period", "Amount")
     df = fc.join(fit.select(*by, "n", "tbar", "sxx", "sigma"), by, "inner")

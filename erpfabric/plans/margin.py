@@ -20,6 +20,9 @@ from erpfabric.sources.jde import descale
 PROFITABILITY_BANDS = ((0, "Loss"), (1000, "Low"))
 PROFITABILITY_TOP = "High"
 
+# The documented variant of the bands: at most 0, 5000 and 20000, labelled in order.
+DOCUMENTED_BANDS = ((0, "Loss"), (5000, "Low"), (20000, "Medium"))
+
 # Cumulative-share limits of the A and B classes.
 ABC_LIMITS = (("A", "0.8"), ("B", "0.95"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpfabric.functions.columns import pct, safe_ratio
+from erpfabric.operators.reports import kpi_rollup, pivot_report
 
 ITEM_KEY = ["Source", "PurchaseOrder", "Item"]
 ORDER_KEY = ["Source", "PurchaseOrder"]
@@ -183,10 +184,11 @@ def positive_quantity_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("Quantity") > 0)
 
 
-def price_outlier_flags(lines: DataFrame, k: float = 3.0) -> DataFrame:
+def price_outlier_flags(lines: DataFrame, k: float = 3.0, two_sided: bool = False) -> DataFrame:
     """Flags lines priced above their item's mean + k x sample stddev; never drops a line.
 
-    Item statistics are aggregated first and joined back null-safely (a null Item is its
+    ``two_sided=True`` also flags prices below mean - k x stddev. Item statistics are
+    aggregated first and joined back null-safely (a null Item is its
     own group), so a hot item is reduced map-side instead of held in one window task.
     """
     stats = lines.groupBy(F.col("Item").alias("_item")).agg(
@@ -194,10 +196,11 @@ def price_outlier_flags(lines: DataFrame, k: float = 3.0) -> DataFrame:
         F.stddev_samp(F.col("UnitPrice").cast("double")).alias("ItemStdPrice"),
     )
     df = lines.join(stats, lines["Item"].eqNullSafe(stats["_item"]), "left")
-    flag = F.coalesce(
-        F.col("UnitPrice").cast("double") > F.col("ItemMeanPrice") + F.lit(k) * F.col("ItemStdPrice"),
-        F.lit(False),
-    )
+    price = F.col("UnitPrice").cast("double")
+    high = price > F.col("ItemMeanPrice") + F.lit(k) * F.col("ItemStdPrice")
+    if two_sided:
+        high = high | (price < F.col("ItemMeanPrice") - F.lit(k) * F.col("ItemStdPrice"))
+    flag = F.coalesce(high, F.lit(False))
     return df.select(
         "Source", "PurchaseOrder", "LineNo", "Item", "UnitPrice", "ItemMeanPrice", "ItemStdPrice",
         flag.alias("PriceOutlier"),
@@ -359,13 +362,12 @@ def supplier_scorecard(lines: DataFrame, history: DataFrame, vendors: DataFrame)
 
 def spend_pivot_report(lines: DataFrame, quarters=SPEND_QUARTERS) -> DataFrame:
     """Spend per source (rows) and order quarter (columns), with a Total of the quarters."""
-    sp = spend(lines)
     label = None
     for name, start, end in quarters:
         cond = (F.col("OrderDate") >= F.lit(start).cast("date")) & (F.col("OrderDate") < F.lit(end).cast("date"))
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
     names = [q[0] for q in quarters]
-    piv = sp.withColumn("_q", label).groupBy("Source").pivot("_q", names).agg(F.sum("Spend").cast("decimal(38,8)"))
+    piv = pivot_report(spend(lines), ["Source"], label, names, F.sum("Spend").cast("decimal(38,8)"))
     total = sum((F.coalesce(F.col(n), F.lit(0)) for n in names[1:]), F.coalesce(F.col(names[0]), F.lit(0)))
     return piv.select("Source", *[F.col(n).cast("decimal(38,8)").alias(n) for n in names], total.cast("decimal(38,8)").alias("Total"))
 
@@ -377,14 +379,16 @@ def spend_kpi_rollup(lines: DataFrame) -> DataFrame:
     stays apart from the level-1 subtotal.
     """
     sp = spend(lines).withColumn("OrderMonth", F.trunc("OrderDate", "month"))
-    out = sp.rollup("Source", "OrderMonth").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).cast("bigint").alias("Lines"),
-        F.countDistinct("Source", "PurchaseOrder").cast("bigint").alias("Orders"),
-        F.coalesce(F.sum("Spend"), F.lit(0)).cast("decimal(38,8)").alias("Spend"),
-    )
-    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
-    return out.select("Source", "OrderMonth", level.alias("Level"), "Lines", "Orders", "Spend")
+    out = kpi_rollup(
+        sp,
+        ["Source", "OrderMonth"],
+        [
+            F.count(F.lit(1)).cast("bigint").alias("Lines"),
+            F.countDistinct("Source", "PurchaseOrder").cast("bigint").alias("Orders"),
+            F.coalesce(F.sum("Spend"), F.lit(0)).cast("decimal(38,8)").alias("Spend"),
+        ],
+    )
+    return out.select("Source", "OrderMonth", "Level", "Lines", "Orders", "Spend")
 
 
 def allocate_labor_cost(lines: DataFrame, payroll_usd: DataFrame) -> DataFrame:

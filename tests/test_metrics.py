@@ -108,3 +108,34 @@ def test_fill_rate_and_term_days(spark):
     terms = spark.createDataFrame([(" a vista ",), ("NET 30",), ("30/60/90",), ("28 DDL",), ("OUTRO",), (None,)], "t string")
     got = [r.d for r in terms.select(sup.term_days(F.col("t")).alias("d")).collect()]
     assert got == [0.0, 30.0, 60.0, 28.0, None, None]
+
+
+def test_gaap_ifrs_bridge_sums_adjustments(spark):
+    p = dt.date(2024, 1, 1)
+    monthly = _m(spark, [("REV1", "E", p, D(100), "BRL"), ("EXP1", "E", p, D(40), "BRL")])
+    # Adjustments are made up for the test.
+    adj = spark.createDataFrame(
+        [("REV1", "E", p, "IFRS", D(5)), ("REV1", "E", p, "IFRS", D(2)), ("REV1", "E", p, "LOCAL_GAAP", D(-1))],
+        "AccountCode string, Entity string, Period date, Standard string, Amount decimal(18,4)",
+    )
+    got = {r.AccountCode: (r.LocalGAAP, r.IFRS, r.Difference) for r in fin.gaap_ifrs_bridge(monthly, adj).collect()}
+    assert got == {"REV1": (D(99), D(107), D(8)), "EXP1": (D(40), D(40), D(0))}
+
+
+def test_credit_exposure_buckets(spark):
+    # Receivables are made up for the test.
+    rows = [("C1", dt.date(2025, 3, 1), D(10)), ("C1", dt.date(2025, 2, 19), D(20)),
+            ("C1", dt.date(2025, 1, 1), D(30)), ("C1", dt.date(2024, 1, 1), D(40)), ("C2", None, D(5))]
+    rec = spark.createDataFrame(rows, "Customer string, DueDate date, OpenAmount decimal(18,4)")
+    got = {r.Customer: r for r in fin.credit_exposure(rec, dt.date(2025, 2, 20)).collect()}
+    c1 = got["C1"]
+    assert (c1.OpenAmount, c1.NotDue, c1.Overdue1to30, c1.Overdue31to60, c1.OverdueOver90) == (D(100), D(10), D(20), D(30), D(40))
+    assert got["C2"].OpenAmount == D(5) and got["C2"].NotDue == D(0)
+
+
+def test_documented_profitability_bands(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(v,) for v in [-1, 0, 4000, 5000, 6000, 20000, 20001, None]], "m bigint")
+    got = [r.p for r in df.select(mg.profitability(F.col("m"), mg.DOCUMENTED_BANDS, "High").alias("p")).collect()]
+    assert got == ["Loss", "Loss", "Low", "Low", "Medium", "Medium", "High", None]
