@@ -11,9 +11,10 @@ Three streams read the feed with its declared schema and a checkpoint:
 * :func:`run_ingest` appends standardized line events to a Parquet table, dropping replays
   with ``dropDuplicatesWithinWatermark`` on a 12-day event-time watermark (the feed
   promises arrival within 11 days) and routing malformed payloads to a quarantine table.
-* :func:`run_daily_order_value` adds up new lines and their value per source and UTC day;
-  replays are dropped within the same watermark and each batch's sums are added to a
-  versioned result table, so late events update their day.
+* :func:`run_daily_order_value` adds up new lines and their value per source and UTC day
+  in windowed streaming state bounded by the same watermark; replays are dropped first,
+  and each batch upserts the days it changed into a versioned result table, so late events
+  update their day.
 
 Malformed events go to a quarantine Parquet table with the raw row in every stream.
 """
@@ -167,36 +168,40 @@ def run_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, qua
 
 
 DAILY_SCHEMA = "source string, Day date, NewLines bigint, NewValue decimal(38,8)"
+DAILY_KEY = ["source", "Day"]
 
 
 def daily_order_value(events: DataFrame) -> DataFrame:
-    """New lines (insert events) and their value per source and UTC day of event_time."""
+    """New lines (insert events) and their value per source and UTC day of event_time.
+
+    Grouped on a one-day event-time window, so on a stream with a watermark the state of a
+    day is dropped once the watermark passes it.
+    """
     value = (
         feed.payload_field(lambda s: s.quantity, "decimal(18,4)")
         * feed.payload_field(lambda s: s.unit_price, "decimal(18,4)")
     )
-    return events.groupBy(
-        "source", F.to_date(F.window("event_time", "1 day").start).alias("Day")
-    ).agg(
+    return events.groupBy("source", F.window("event_time", "1 day").alias("_w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("NewLines"),
         F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,8)").alias("NewValue"),
-    )
+    ).select("source", F.to_date(F.col("_w.start")).alias("Day"), "NewLines", "NewValue")
 
 
-def add_daily(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Adds a batch's daily sums to the stored ones, key by key."""
+def upsert_rows(previous: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:
+    """``previous`` with the rows of ``updated`` replacing those with the same key."""
     if previous is None:
-        return batch
-    both = previous.unionByName(batch)
-    return both.groupBy("source", "Day").agg(
-        F.sum("NewLines").cast("bigint").alias("NewLines"),
-        F.sum("NewValue").cast("decimal(38,8)").alias("NewValue"),
-    )
+        return updated
+    return previous.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
 
 
 def run_daily_order_value(spark: SparkSession, source: str, table: str, checkpoint: str, quarantine: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Runs the daily new-line value stream over everything available, then stops."""
+    """Runs the daily new-line value stream over everything available, then stops.
+
+    Replays are dropped and days are summed in streaming state bounded by the 12-day
+    watermark; each micro-batch emits the days it changed, with their full totals, and
+    upserts them into a new version of the result table.
+    """
     parsed = feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger), full=True)
     inserts = (
         parsed.where(F.col("well_formed") & (F.col("op") == F.lit("I")))
@@ -204,14 +209,15 @@ def run_daily_order_value(spark: SparkSession, source: str, table: str, checkpoi
         .dropDuplicatesWithinWatermark(["event_id"])
     )
 
-    def accumulate(batch: DataFrame, batch_id: int) -> None:
-        sums = daily_order_value(batch)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         prev_path = latest_version(spark, table, before=batch_id)
         prev = spark.read.schema(DAILY_SCHEMA).parquet(prev_path) if prev_path else None
-        add_daily(prev, sums).write.mode("overwrite").parquet(version_path(table, batch_id))
+        upsert_rows(prev, batch, DAILY_KEY).write.mode("overwrite").parquet(version_path(table, batch_id))
 
     q1 = (
-        inserts.writeStream.foreachBatch(accumulate)
+        daily_order_value(inserts)
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert)
         .option("checkpointLocation", f"{checkpoint}/daily")
         .trigger(availableNow=True)
         .start()
