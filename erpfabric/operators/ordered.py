@@ -18,7 +18,8 @@ import decimal
 from collections import deque
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
@@ -47,27 +48,36 @@ def global_rolling_mean(
     df: DataFrame, order: list[Column], value: str, out: str, rows: int
 ) -> DataFrame:
     """Adds ``out``: mean of the non-null ``value`` over this row and the ``rows - 1`` rows
-    before it in the global ``order``; fewer rows at the start; null when all are null."""
+    before it in the global ``order``; fewer rows at the start; null when all are null.
+
+    Batches move through Python as Arrow record batches: only the value column is read
+    into NumPy and the other columns pass through untouched.
+    """
     if rows < 1:
         raise ValueError("rows must be at least 1")
     keep = rows - 1
     ranged = _range_sorted(df, order)
 
+    # Functions that run in Python workers are nested so that they ship by value and the
+    # workers need nothing of this package installed.
+    def _values(batch: pa.RecordBatch, value: str) -> np.ndarray:
+        col = batch.column(batch.schema.get_field_index(value))
+        return pc.fill_null(col.cast(pa.float64()), np.nan).to_numpy(zero_copy_only=False)
+
     def tails(batches):
         pid = TaskContext.get().partitionId()
         buf: deque = deque(maxlen=keep)
         count = 0
-        for pdf in batches:
-            count += len(pdf)
-            if keep:
-                buf.extend(pdf[value].astype("float64").to_numpy()[-keep:].tolist())
-        yield pd.DataFrame({"pid": [pid], "n": [count], "tail": [list(buf)]})
-
-    meta = (
-        ranged.select(value)
-        .mapInPandas(tails, "pid int, n long, tail array<double>")
-        .collect()
-    )
+        for batch in batches:
+            count += batch.num_rows
+            if keep and batch.num_rows:
+                buf.extend(_values(batch, value)[-keep:].tolist())
+        yield pa.RecordBatch.from_pydict(
+            {"pid": [pid], "n": [count], "tail": [list(buf)]},
+            schema=pa.schema([("pid", pa.int32()), ("n", pa.int64()), ("tail", pa.list_(pa.float64()))]),
+        )
+
+    meta = ranged.select(value).mapInArrow(tails, "pid int, n long, tail array<double>").collect()
     carried: dict[int, list] = {}
     window: deque = deque(maxlen=keep)
     for row in sorted(meta, key=lambda r: r["pid"]):
@@ -78,22 +88,24 @@ def global_rolling_mean(
     def roll(batches):
         pid = TaskContext.get().partitionId()
         carry = np.array(carried.get(pid, []), dtype="float64")
-        for pdf in batches:
-            vals = pdf[value].astype("float64").to_numpy()
+        for batch in batches:
+            vals = _values(batch, value)
             pad = np.full(keep - len(carry), np.nan) if keep > len(carry) else np.empty(0)
             seq = np.concatenate([pad, carry, vals])
-            win = np.lib.stride_tricks.sliding_window_view(seq, rows)[-len(vals):] if len(vals) else np.empty((0, rows))
+            if len(vals):
+                win = np.lib.stride_tricks.sliding_window_view(seq, rows)[-len(vals):]
+            else:
+                win = np.empty((0, rows))
             ok = ~np.isnan(win)
             cnt = ok.sum(axis=1)
             tot = np.where(ok, win, 0.0).sum(axis=1)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                mean = np.where(cnt > 0, tot / np.maximum(cnt, 1), np.nan)
-            pdf[out] = pd.Series(mean, index=pdf.index).where(cnt > 0, None)
+            mean = tot / np.maximum(cnt, 1)
+            col = pa.array(mean, type=pa.float64(), mask=cnt == 0)
             carry = seq[len(seq) - keep:] if keep else np.empty(0)
-            yield pdf
+            yield pa.RecordBatch.from_arrays(batch.columns + [col], names=batch.schema.names + [out])
 
     schema = StructType(ranged.schema.fields + [StructField(out, DoubleType(), True)])
-    return ranged.mapInPandas(roll, schema)
+    return ranged.mapInArrow(roll, schema)
 
 
 def global_running_sum(
@@ -102,26 +114,33 @@ def global_running_sum(
     """Adds ``out``: exact sum of the non-null ``value`` over all rows strictly before this
     one in the global ``order``. Also returns the grand total of ``value``.
 
-    Sums are exact decimals with the given scale.
+    Sums are exact decimals with the given scale; only the value column is converted to
+    Python numbers, the other columns pass through as Arrow data.
     """
     ranged = _range_sorted(df, order)
     ctx = decimal.Context(prec=precision + 10)
     quantum = decimal.Decimal(1).scaleb(-scale)
+    out_type = pa.decimal128(precision, scale)
 
     def as_decimal(v) -> decimal.Decimal:
-        if v is None or (isinstance(v, float) and np.isnan(v)):
+        if v is None:
             return decimal.Decimal(0)
         return decimal.Decimal(str(v)) if isinstance(v, float) else decimal.Decimal(v)
 
+    def column(batch: pa.RecordBatch) -> list:
+        return batch.column(batch.schema.get_field_index(value)).to_pylist()
+
     def totals(batches):
         pid = TaskContext.get().partitionId()
         total = decimal.Decimal(0)
-        for pdf in batches:
-            for v in pdf[value].tolist():
+        for batch in batches:
+            for v in column(batch):
                 total = ctx.add(total, as_decimal(v))
-        yield pd.DataFrame({"pid": [pid], "total": [str(total)]})
+        yield pa.RecordBatch.from_pydict(
+            {"pid": [pid], "total": [str(total)]}, schema=pa.schema([("pid", pa.int32()), ("total", pa.string())])
+        )
 
-    meta = ranged.select(value).mapInPandas(totals, "pid int, total string").collect()
+    meta = ranged.select(value).mapInArrow(totals, "pid int, total string").collect()
     offsets: dict[int, decimal.Decimal] = {}
     running = decimal.Decimal(0)
     for row in sorted(meta, key=lambda r: r["pid"]):
@@ -132,15 +151,15 @@ def global_running_sum(
     def scan(batches):
         pid = TaskContext.get().partitionId()
         acc = offsets.get(pid, decimal.Decimal(0))
-        for pdf in batches:
+        for batch in batches:
             before = []
-            for v in pdf[value].tolist():
+            for v in column(batch):
                 before.append(acc.quantize(quantum, context=ctx))
                 acc = ctx.add(acc, as_decimal(v))
-            pdf[out] = before
-            yield pdf
+            col = pa.array(before, type=out_type)
+            yield pa.RecordBatch.from_arrays(batch.columns + [col], names=batch.schema.names + [out])
 
     schema = StructType(
         ranged.schema.fields + [StructField(out, DecimalType(precision, scale), True)]
     )
-    return ranged.mapInPandas(scan, schema), grand_total
+    return ranged.mapInArrow(scan, schema), grand_total
