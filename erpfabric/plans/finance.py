@@ -177,10 +177,11 @@ def budget_vs_actual(comparison: DataFrame) -> DataFrame:
 def liquidity_ratio(monthly: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current assets over current liabilities per entity and month.
 
-    The chart of accounts has a fixed size, so it is broadcast.
+    The account join has no broadcast hint; Spark broadcasts the chart of accounts only
+    while its measured size is under the broadcast threshold.
     """
     types = accounts.select(F.col("ACCOUNT_ID"), F.col("ACCOUNT_TYPE"))
-    df = monthly.join(F.broadcast(types), monthly["AccountCode"] == types["ACCOUNT_ID"], "inner").where(
+    df = monthly.join(types, monthly["AccountCode"] == types["ACCOUNT_ID"], "inner").where(
         F.col("ACCOUNT_TYPE").isin("CURRENT_ASSET", "CURRENT_LIABILITY")
     )
     ca = F.coalesce(F.sum(F.when(F.col("ACCOUNT_TYPE") == "CURRENT_ASSET", F.col("Amount"))), F.lit(0))
@@ -286,7 +287,7 @@ def payroll_rows(balances: DataFrame, accounts: DataFrame) -> DataFrame:
     payroll = accounts.where(F.col("PARENT") == "PAYROLL").select("ACCOUNT_ID")
     return (
         balances.where(F.col("SCENARIO") == "ACTUAL")
-        .join(F.broadcast(payroll), balances["ACCOUNT"] == payroll["ACCOUNT_ID"], "left_semi")
+        .join(payroll, balances["ACCOUNT"] == payroll["ACCOUNT_ID"], "left_semi")
         .withColumn("Period", year_period_date("YEAR", "PERIOD"))
     )
 

@@ -310,7 +310,8 @@ def supplier_risk_score(lines: DataFrame, history: DataFrame, weights=RISK_WEIGH
             "_one": F.lit(1),
         }
     )
-    # One row of extremes over all vendors, attached by a broadcast join on a constant key.
+    # One row of extremes over all vendors (grouped on a constant, so at most one row),
+    # attached by a broadcast join on that constant.
     extremes = per.groupBy("_one").agg(F.min("LeadVariance").alias("_lo"), F.max("LeadVariance").alias("_hi"))
     per = per.join(F.broadcast(extremes), "_one", "left")
     scaled = F.when(

@@ -24,15 +24,16 @@ def extract_hyperion(
 ) -> DataFrame:
     """Balances of the given years and scenarios for accounts starting with a given prefix.
 
-    One row per kept balances row (repeats stay, a null amount stays). The account
-    dimension is a fixed-size chart of accounts, so it is broadcast to the balances.
+    One row per kept balances row (repeats stay, a null amount stays). The join carries no
+    broadcast hint: Spark broadcasts the chart of accounts when its scan or, with AQE, its
+    measured shuffle output is under the broadcast threshold, and sort-merges otherwise.
     """
     prefix_ok = reduce(lambda a, b: a | b, [F.col("ACCOUNT").startswith(p) for p in prefixes])
     kept = balances.where(
         F.col("YEAR").isin(*years) & F.col("SCENARIO").isin(*scenarios) & prefix_ok
     )
     acc = accounts.select("ACCOUNT_ID", "DESCRIPTION", "ACCOUNT_TYPE")
-    joined = kept.join(F.broadcast(acc), kept["ACCOUNT"] == acc["ACCOUNT_ID"], "inner")
+    joined = kept.join(acc, kept["ACCOUNT"] == acc["ACCOUNT_ID"], "inner")
     return joined.select(
         F.col("ACCOUNT").alias("AccountCode"),
         year_period_date("YEAR", "PERIOD").alias("Period"),
