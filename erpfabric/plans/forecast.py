@@ -19,6 +19,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erpfabric.session import materialize
+
 # Two-sided 80% quantile of the standard normal distribution.
 Z_80 = 1.2815516
 
@@ -38,9 +40,16 @@ def fit_seasonal(history: DataFrame, by: list[str], date: str, y: str, min_point
     least-squares line. Returns (fit, season): ``fit`` has one row per group with a, b, n,
     tbar, sxx, sigma and the last date; ``season`` one row per group and calendar month
     (``_m``) with its ``effect`` around a.
+
+    The history is read many times by the fit (line, month means, within-month spread,
+    residuals) and by the forecasts that join the fit, so it is written once to the shared
+    folder first: the raw tables behind it are scanned and aggregated once, and every later
+    pass reads one row per series and month.
     """
-    h = history.select(*by, F.col(date).alias("_ds"), F.col(y).cast("double").alias("_y")).withColumns(
-        {"_t": _t(F.col("_ds")), "_m": F.month(F.col("_ds"))}
+    h = materialize(
+        history.select(*by, F.col(date).alias("_ds"), F.col(y).cast("double").alias("_y")).withColumns(
+            {"_t": _t(F.col("_ds")), "_m": F.month(F.col("_ds"))}
+        )
     )
     line = h.groupBy(*by).agg(
         F.regr_intercept("_y", "_t").alias("a0"),
@@ -106,7 +115,11 @@ def predict(dates: DataFrame, fit: DataFrame, season: DataFrame, by: list[str],
 def series_forecast(monthly: DataFrame, by=("AccountCode", "Entity"), horizon_days: int = 90, min_points: int = 3) -> DataFrame:
     """History and ``horizon_days`` future days per series with at least ``min_points``
     months: by..., ds, IsHistory, Actual, Forecast."""
-    by = list(by)
+    return _forecast_with_fit(monthly, list(by), horizon_days, min_points)[0]
+
+
+def _forecast_with_fit(monthly: DataFrame, by: list[str], horizon_days: int, min_points: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`series_forecast` together with the fit they come from."""
     fit, season = fit_seasonal(monthly, by, "Period", "Amount", min_points)
     hist = monthly.join(fit.select(*by), by, "left_semi").select(
         *by, F.col("Period").alias("ds"), F.lit(True).alias("IsHistory"), F.col("Amount").alias("Actual")
@@ -116,17 +129,17 @@ def series_forecast(monthly: DataFrame, by=("AccountCode", "Entity"), horizon_da
         F.explode(F.sequence(F.date_add("last_ds", 1), F.date_add("last_ds", horizon_days))).alias("ds"),
     ).select(*by, "ds", F.lit(False).alias("IsHistory"), F.lit(None).cast("decimal(28,4)").alias("Actual"))
     rows = hist.unionByName(future)
-    return predict(rows, fit, season, by, "ds").select(*by, "ds", "IsHistory", "Actual", "Forecast")
+    return predict(rows, fit, season, by, "ds").select(*by, "ds", "IsHistory", "Actual", "Forecast"), fit
 
 
-def forecast_interval(monthly: DataFrame, by=("AccountCode", "Entity"), level: float = 0.8, horizon_days: int = 90) -> DataFrame:
+def forecast_interval(monthly: DataFrame, by=("AccountCode", "Entity"), level: float = 0.8, horizon_days: int = 90,
+                      min_points: int = 3) -> DataFrame:
     """Prediction intervals around :func:`series_forecast` at a two-sided ``level``:
     Forecast +/- z x sigma x sqrt(1 + 1/n + (t - tbar)^2 / Sxx), which widens with distance
-    from the history."""
+    from the history. The forecast and its intervals share one fit per series."""
     by = list(by)
     level_z = Z_80 if level == 0.8 else NormalDist().inv_cdf(0.5 + level / 2)
-    fc = series_forecast(monthly, by, horizon_days)
-    fit, _ = fit_seasonal(monthly, by, "Period", "Amount")
+    fc, fit = _forecast_with_fit(monthly, by, horizon_days, min_points)
     df = fc.join(fit.select(*by, "n", "tbar", "sxx", "sigma"), by, "inner")
     lever = F.when(
         F.col("sxx") > 0, F.pow(_t(F.col("ds")) - F.col("tbar"), 2) / F.col("sxx")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared folder and returns a frame that reads it back.
+
+    For small intermediates that a plan refers to many times (a fitted model, per-series
+    statistics): later steps read the written copy instead of recomputing it from the raw
+    tables, and the cut lineage means a lost executor recomputes nothing before it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
