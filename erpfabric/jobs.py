@@ -27,7 +27,7 @@ from erpfabric.plans import forecast as fc
 from erpfabric.plans import margin as mg
 from erpfabric.plans import procurement as proc
 from erpfabric.plans import supplier as sup
-from erpfabric.session import run_dir
+from erpfabric.session import materialize, run_dir
 from erpfabric.sinks.files import read_partitioned, replace_table, stage_parquet, stage_partitioned, write_version
 from erpfabric.sources import feed
 from erpfabric.sources.schemas import RAW_TABLES
@@ -103,6 +103,16 @@ def standardize_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     return sap.unionByName(feed.feed_lines(feed.current_lines(t.po_feed)))
 
 
+def _written_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The canonical purchase lines, written once to the shared folder and read back.
+
+    For jobs that use the lines several times (orders, deliveries, payments, discounts):
+    the SAP joins and the feed's parse and current-state reduction then run once per job
+    instead of once per use.
+    """
+    return materialize(standardize_purchase_lines(spark, root))
+
+
 # ---------------------------------------------------------------- procurement mart
 
 
@@ -459,13 +469,13 @@ def service_level(spark: SparkSession, root: str) -> DataFrame:
 
 def supplier_risk_score(spark: SparkSession, root: str) -> DataFrame:
     """Weighted supplier risk per source and vendor."""
-    return sup.supplier_risk_score(standardize_purchase_lines(spark, root), Landing(spark, root).po_history)
+    return sup.supplier_risk_score(_written_purchase_lines(spark, root), Landing(spark, root).po_history)
 
 
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One scorecard row per vendor-master entry."""
     t = Landing(spark, root)
-    return sup.supplier_scorecard(standardize_purchase_lines(spark, root), t.po_history, t.vendor_master)
+    return sup.supplier_scorecard(_written_purchase_lines(spark, root), t.po_history, t.vendor_master)
 
 
 def spend_pivot_report(spark: SparkSession, root: str) -> DataFrame:
@@ -583,4 +593,4 @@ def supplier_features(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor and month, delivery, delay, payment and discount features from earlier
     months only, with the vendor's category: inputs for supplier-reliability models."""
     t = Landing(spark, root)
-    return sup.supplier_features(standardize_purchase_lines(spark, root), t.po_history, t.vendor_master)
+    return sup.supplier_features(_written_purchase_lines(spark, root), t.po_history, t.vendor_master)
