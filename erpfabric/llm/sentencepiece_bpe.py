@@ -14,11 +14,12 @@ same Arrow batch, and a difference stops the job.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain, pairwise
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from erpfabric.llm.batches import add_columns, texts
 
 SPACE = "▁"
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 #: Symbols below zero: a place that a merge has emptied, and OUTSIDE - code point for unknown characters.
 GONE, OUTSIDE = -1, -2
@@ -65,16 +66,18 @@ class Vocabulary:
             for char in piece:
                 self.symbols.setdefault(char, len(self.pieces) + len(self.symbols))
         self.inner = {s: c for c, s in self.symbols.items() if s >= len(self.pieces)}
-        scores = {i: -p.score for i, p in enumerate(model.pieces)}
-        rank = {i: k for k, i in enumerate(sorted(self.ids.values(), key=lambda i: (scores[i], i)))}
-        tied = {}
-        self.pairs: dict[tuple[int, int], tuple[float, int]] = {}
+        # For each pair of symbols that merges: its place on the agenda and the new symbol. The
+        # lower half of a place is left free for the pair's position in the word.
+        scores = sorted({-model.pieces[i].score for i in self.ids.values()})
+        places = {score: k << 32 for k, score in enumerate(scores)}
+        self.pairs: dict[tuple[int, int], tuple[int, int]] = {}
         for piece, i in self.ids.items():
-            order = tied.setdefault(scores[i], rank[i])  # equal scores share one place
             for cut in range(1, len(piece)):
                 left, right = self.symbols.get(piece[:cut]), self.symbols.get(piece[cut:])
                 if left is not None and right is not None:
-                    self.pairs[left, right] = (order, i)
+                    self.pairs[left, right] = (places[-model.pieces[i].score], i)
+        # Whether a comma or full stop never merges with a letter before it.
+        self.marks_stand_alone = not any(re.search("[A-Za-z][.,]", piece) for piece in self.ids)
         self.bytes_of = [self._bytes(i) for i in range(len(self.pieces))]
 
     def _bytes(self, i: int) -> bytes:
@@ -103,22 +106,25 @@ def encode_word(vocabulary: Vocabulary, word: str) -> list[int]:
     get, pairs = vocabulary.symbols.get, vocabulary.pairs.get
     symbols = [get(c, OUTSIDE - ord(c)) for c in word]
     before, after = list(range(-1, len(word) - 1)), [*range(1, len(word)), -1]
-    agenda = [(found[0], i, found[1], pair) for i, pair in enumerate(pairwise(symbols)) if (found := pairs(pair))]
-    heapq.heapify(agenda)
+    agenda = [found[0] + i for i, pair in enumerate(pairwise(symbols)) if (found := pairs(pair))]
+    heapify(agenda)
     while agenda:
-        _, left, merged, pair = heapq.heappop(agenda)
+        top = heappop(agenda)
+        left = top & 0xFFFFFFFF
         right = after[left]
-        if right < 0 or (symbols[left], symbols[right]) != pair:
+        found = pairs((symbols[left], symbols[right]))
+        if right < 0 or not found or found[0] + left != top:
             continue  # one of the two has merged with another neighbour since
-        symbols[left], symbols[right] = merged, GONE
+        merged = symbols[left] = found[1]
+        symbols[right] = GONE
         first, last = before[left], after[right]
         after[left] = last
         if last >= 0:
             before[last] = left
-            if found := pairs(pair := (merged, symbols[last])):
-                heapq.heappush(agenda, (found[0], left, found[1], pair))
-        if first >= 0 and (found := pairs(pair := (symbols[first], merged))):
-            heapq.heappush(agenda, (found[0], first, found[1], pair))
+            if found := pairs((merged, symbols[last])):
+                heappush(agenda, found[0] + left)
+        if first >= 0 and (found := pairs((symbols[first], merged))):
+            heappush(agenda, found[0] + first)
     return vocabulary.finish([s for s in symbols if s != GONE])
 
 
@@ -126,28 +132,40 @@ class Encoder:
     """Encodes texts word by word and keeps the ids of up to ``WORDS_KEPT`` distinct words."""
 
     def __init__(self, vocabulary: Vocabulary, check: bool):
-        self.vocabulary, self.check, self.known = vocabulary, check, {}
+        self.vocabulary, self.check = vocabulary, check
+        self.known: dict[bytes, bytes] = {}
         breaks = "\n" not in vocabulary.symbols  # then a line break never merges
-        self.words = re.compile("\n| *[^ \n]+| +" if breaks else " *[^ ]+| +").findall
+        self.words = re.compile(b"\n| *[^ \n]+| +" if breaks else b" *[^ ]+| +").findall
 
-    def encode(self, texts_: list[str]) -> list[list[int]]:
-        cut = [self.words(" " + t.replace(SPACE, " ")) if t else [] for t in texts_]
+    def encode(self, lines: list[bytes]) -> list[bytes]:
+        """The ids of every text as little-endian numbers of four bytes."""
         if len(self.known) > WORDS_KEPT:
             self.known = {}
-        known = self.known
-        new = list({w for words in cut for w in words if w not in known})
-        ids = [tuple(encode_word(self.vocabulary, w.replace(" ", SPACE))) for w in new]
+        get = self.known.get
+        cut = [self.words(b" " + line.replace(SPACE.encode(), b" ")) if line else [] for line in lines]
+        found = [list(map(get, words)) for words in cut]
+        gaps = [i for i, ids in enumerate(found) if None in ids]
+        self._learn({w for i in gaps for w, ids in zip(cut[i], found[i], strict=True) if ids is None})
+        for i in gaps:
+            found[i] = [get(w) if ids is None else ids for w, ids in zip(cut[i], found[i], strict=True)]
+        return [b"".join(ids) for ids in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        marked = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()} if self.vocabulary.marks_stand_alone else set()
+        parts = (words - marked).union(*({w[:-1], w[-1:]} for w in marked))
+        new = [w.decode() for w in parts if w not in self.known]
+        ids = [encode_word(self.vocabulary, w.replace(" ", SPACE)) for w in new]
         if self.check:
             self._compare(new, ids)
-        known.update(zip(new, ids, strict=True))
-        return [[i for w in words for i in known[w]] for words in cut]
+        self.known.update((w.encode(), array("i", i).tobytes()) for w, i in zip(new, ids, strict=True))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
-    def _compare(self, words: list[str], ids: list[tuple[int, ...]]) -> None:
+    def _compare(self, words: list[str], ids: list[list[int]]) -> None:
         """Each word after a line break, which takes up the space that the library puts first."""
         library = self.vocabulary.library
         first = library.encode("\n")
         for word, own, other in zip(words, ids, library.encode(["\n" + w for w in words], num_threads=1), strict=True):
-            if [*first, *own] != other:
+            if first + own != other:
                 raise ValueError(f"{word[:200]!r}: encoded as {own[:50]}, by the library as {other[len(first):][:50]}")
 
 
@@ -173,13 +191,13 @@ def encode(
 
     def start():
         encoder = _encoder(model, check)
-        last = [encoder.vocabulary.end_id] if end else []
+        last = array("i", [encoder.vocabulary.end_id] if end else []).tobytes()
 
         def step(column):
-            made = encoder.encode([x.decode() for x in texts(column)])
-            offsets = np.cumsum([0, *(len(x) + len(last) for x in made)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(chain(x, last) for x in made), dtype=np.int32, count=int(offsets[-1]))
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
+            made = [x + last for x in encoder.encode(texts(column))]
+            offsets = np.cumsum([0, *map(len, made)]) // 4
+            flat = np.frombuffer(b"".join(made), dtype=np.int32)
+            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
 
         return step
 
@@ -197,7 +215,8 @@ def decode(df: DataFrame, ids: str = "ids", text: str = "text", model: str | Non
         bytes_of = _vocabulary(model).bytes_of.__getitem__
 
         def step(column):
-            offsets, values = column.offsets.to_pylist(), column.values.to_pylist()
+            offsets = column.offsets.to_numpy() - column.offsets[0].as_py()
+            values, offsets = column.flatten().to_pylist(), offsets.tolist()
             joined = (b"".join(map(bytes_of, values[a:b])) for a, b in zip(offsets, offsets[1:], strict=False))
             return [[x.removeprefix(b" ").decode(errors="replace") for x in joined]]
 

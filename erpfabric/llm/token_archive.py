@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import struct
 import zlib
 from functools import lru_cache
@@ -23,24 +24,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpfabric.llm import files
-from erpfabric.llm.batches import add_columns, quoted, texts
+from erpfabric.llm.batches import add_columns, quoted, slices, texts
 from erpfabric.session import materialize, run_dir
 
-LANES = 1024
-BLOCK_IDS = 1 << 20
-FILE_BLOCKS = 64
+LANES = 4096
+BLOCK_IDS = 1 << 21
+FILE_BLOCKS = 32
 TABLE_BITS = 20
 LOW = 1 << 31
 COUNTING_TASKS = 4096
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 2_000_000
 MAGIC = b"TOKRANS1"
 
 
 class Words:
     """Ids of texts by the tokenizers library, which is asked once for every distinct word.
 
-    The vocabulary drops white space and no token reaches over it, so a text's ids are those
-    of its words. New words go to the library in one text, parted by a special token.
+    The vocabulary ignores case, drops white space and has no token that reaches over it, so
+    a text's ids are those of its words in lower case. New words go to the library many at a
+    time. Words of letters alone are parted where a token ends a word, others by a special token.
     """
 
     def __init__(self, path: str):
@@ -48,34 +50,56 @@ class Words:
 
         self.tokenizer = Tokenizer.from_file(path)
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
-        self.marks = [t.encode() for t in special.values()]
-        self.between, self.text_between = next(iter(special.items()), (None, ""))
+        self.found = re.compile(b"|".join(re.escape(t.encode()) for t in special.values())).search
+        self.between, self.text_between = next(iter(special.items()))
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.last[i] = token.endswith(self.tokenizer.model.end_of_word_suffix)
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind)
-
-    def _learn(self, words: list[bytes]) -> None:
-        alone = [w for w in words if self.between is None or any(m in w for m in self.marks)]
-        self.known.update((w, self._ids(w.decode()).tobytes()) for w in alone)
-        words = [w for w in words if w not in self.known]
-        for k in range(0, len(words), 5000):
-            some = words[k : k + 5000]
-            ids = self._ids(self.text_between.join(w.decode() for w in some))
-            ends = np.append(np.flatnonzero(ids == self.between), len(ids)).tolist()
-            begin = 0
-            for word, end in zip(some, ends, strict=True):
-                self.known[word] = ids[begin:end].tobytes()
-                begin = end + 1
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.kind)
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        begin = 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.known[word.encode()] = ids[begin:end].tobytes()
+            begin = end + gap
+
+    def _ask(self, words: list[bytes]) -> None:
+        marked = [w for w in words if self.found(w)]
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in marked)
+        letters, others = [], []
+        for word in words:
+            if word not in self.known:
+                text = word.decode()
+                (letters if text.lower().isalpha() else others).append(text)
+        for k in range(0, len(letters), 50_000):
+            ids = self._ids(" ".join(letters[k : k + 50_000]))
+            self._keep(letters[k : k + 50_000], ids, np.flatnonzero(self.last[ids]) + 1, 0)
+        for k in range(0, len(others), 50_000):
+            ids = self._ids(self.text_between.join(others[k : k + 50_000]))
+            self._keep(others[k : k + 50_000], ids, np.append(np.flatnonzero(ids == self.between), len(ids)), 1)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """A mark behind a letter is a token of its own, so such a word is asked without it."""
+        marked = {w for w in words if w[-1:] in b".,:;" and w[-2:-1].isalpha()}
+        parts = (words - marked).union(*({w[:-1], w[-1:]} for w in marked))
+        self._ask([w for w in parts if w not in self.known])
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
     def encode(self, lines: list[bytes], end: bytes) -> list[bytes]:
-        cut = [line.split() for line in lines]
         if len(self.known) > WORDS_KEPT:
             self.known = {}
-        self._learn(list({w for words in cut for w in words if w not in self.known}))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) + end for words in cut]
+        get = self.known.get
+        cut = [(line if b"<|" in line else line.lower()).split() for line in lines]
+        found = [list(map(get, words)) for words in cut]
+        gaps = [i for i, ids in enumerate(found) if None in ids]
+        self._learn({w for i in gaps for w, ids in zip(cut[i], found[i], strict=True) if ids is None})
+        for i in gaps:
+            found[i] = [get(w) if ids is None else ids for w, ids in zip(cut[i], found[i], strict=True)]
+        return [b"".join(ids) + end for ids in found]
 
 
 @lru_cache(maxsize=2)
@@ -108,10 +132,12 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for data, width in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                own = np.bincount(_numbers(data.as_buffer(), width), minlength=len(total))
-                own[: len(total)] += total
-                total = own
+            for part in slices(batch):
+                for width in set(part.column(1).to_pylist()):
+                    joined = b"".join(x for x, w in zip(*(c.to_pylist() for c in part.columns), strict=True) if w == width)
+                    own = np.bincount(_numbers(joined, width), minlength=len(total))
+                    own[: len(total)] += total
+                    total = own
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": ids, "n": total[ids]})
 
