@@ -8,7 +8,7 @@ write put their output under a fresh folder inside the session's shared folder (
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from erpfabric.operators.changes import apply_changes, change_feed
 from erpfabric.operators.quality import (
     PROCUREMENT_RULES,
-    ValidationError,
     integrity_checks,
     require_valid,
     validate,
@@ -28,7 +27,7 @@ from erpfabric.plans import margin as mg
 from erpfabric.plans import procurement as proc
 from erpfabric.plans import supplier as sup
 from erpfabric.session import materialize, run_dir
-from erpfabric.sinks.files import read_partitioned, replace_table, stage_parquet, stage_partitioned, write_version
+from erpfabric.sinks.files import read_partitioned, register_table, replace_table, stage_parquet, stage_partitioned, write_version
 from erpfabric.sources import feed
 from erpfabric.sources.schemas import RAW_TABLES
 from erpfabric.streaming import feed_stream as stream
@@ -37,7 +36,6 @@ from erpfabric.sources.jde import extract_jde as _extract_jde
 from erpfabric.sources.landing import Landing
 from erpfabric.sources.sap import extract_sap as _extract_sap
 
-log = logging.getLogger(__name__)
 
 # Reference instant of the nightly run: days to delivery count from here.
 AS_OF = dt.datetime(2025, 2, 20, 12, 0, 0)
@@ -122,43 +120,36 @@ def sap_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stage_and_load(df: DataFrame, base: str, key: str, table: str, run_ts: dt.datetime) -> DataFrame:
-    """Stages a Parquet copy, then loads the warehouse table from that copy.
+    """Stages a Parquet copy and makes the warehouse table read it.
 
-    The mart is computed once: the table load and everything after it read the staged
+    The mart is computed and written once; the table and everything after it read the staged
     files, which also cuts the lineage back to the raw tables.
     """
-    spark = df.sparkSession
-    staged = stage_parquet(df, base, key, run_ts)
-    return replace_table(spark.read.parquet(staged), table, f"{base}/warehouse/{table}")
+    return register_table(df.sparkSession, table, stage_parquet(df, base, key, run_ts))
 
 
 def _load_mart(df: DataFrame, key: str, table: str, label: str, run_ts: dt.datetime) -> DataFrame:
     return _stage_and_load(df, run_dir(df.sparkSession, label), key, table, run_ts)
 
 
-def _gated_load(gate: DataFrame, mart: DataFrame, key: str, table: str, label: str) -> DataFrame:
-    """Loads ``mart`` only when every rule of the validation report ``gate`` passes.
+def _gated_load(gate: DataFrame, build: Callable[[], DataFrame], key: str, table: str, label: str) -> DataFrame:
+    """Builds and loads a mart once every rule of the validation report ``gate`` has passed.
 
-    On a violation nothing is written and the mart is returned as computed, unloaded.
+    Building a mart may already write, so a violation raises before ``build`` is called.
     """
-    try:
-        require_valid(gate)
-    except ValidationError as err:
-        log.warning("%s: %s; nothing was written", label, err)
-        return mart
-    return _load_mart(mart, key, table, label, AS_OF)
+    require_valid(gate)
+    return _load_mart(build(), key, table, label, AS_OF)
 
 
 def procurement_mart_sap(spark: SparkSession, root: str) -> DataFrame:
     """Procurement job on SAP: extract, validate, aggregate, stage and load ERP_PROCUREMENT.
 
-    The validation rules run over the extract before any write; when one fails nothing is
-    written and the unloaded mart is returned.
+    The validation rules run over the extract before any write; when one fails the job
+    raises and nothing is written.
     """
     sap = extract_sap(spark, root)
-    mart = proc.procurement_mart(sap, AS_OF)
-    return _gated_load(validate(sap, PROCUREMENT_RULES), mart, "procurement", "ERP_PROCUREMENT",
-                       "procurement_mart_sap")
+    return _gated_load(validate(sap, PROCUREMENT_RULES), lambda: proc.procurement_mart(sap, AS_OF), "procurement",
+                       "ERP_PROCUREMENT", "procurement_mart_sap")
 
 
 def procurement_mart_sap_by_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -174,8 +165,8 @@ def procurement_mart_all_sources(spark: SparkSession, root: str) -> DataFrame:
     Gated like :func:`procurement_mart_sap` by the rules over the SAP extract.
     """
     gate = validate(extract_sap(spark, root), PROCUREMENT_RULES)
-    mart = proc.procurement_mart(standardize_purchase_lines(spark, root), AS_OF)
-    return _gated_load(gate, mart, "procurement", "ERP_PROCUREMENT", "procurement_mart_all_sources")
+    return _gated_load(gate, lambda: proc.procurement_mart(standardize_purchase_lines(spark, root), AS_OF), "procurement",
+                       "ERP_PROCUREMENT", "procurement_mart_all_sources")
 
 
 def stage_partitioned_procurement(spark: SparkSession, root: str) -> DataFrame:

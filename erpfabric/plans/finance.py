@@ -240,6 +240,17 @@ def rate_in_force(df: DataFrame, fx_rates: DataFrame, currency: str, date: str,
     return value_in_force(df, fx_rates, currency, date, "Currency", "ValidFrom", "RateToUSD", out)
 
 
+def at_rate(amount: Column, rate: Column) -> Column:
+    """``amount`` times ``rate``, exact to ten decimals for amounts under 10^19.
+
+    One product of such wide decimals would lose digits or overflow, so what is above and
+    below 10^9 is multiplied apart.
+    """
+    rate, low = rate.cast("decimal(18,6)"), (amount % F.lit(10**9)).cast("decimal(13,4)")
+    high = (amount - low).cast("decimal(19,0)")
+    return ((high * rate).cast("decimal(37,10)") + (low * rate).cast("decimal(37,10)")).cast("decimal(38,10)")
+
+
 def fx_convert(monthly: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Monthly balances in USD at the rate in force, and the revaluation of the previous
     balance caused by the change of rate."""
@@ -247,13 +258,13 @@ def fx_convert(monthly: DataFrame, fx_rates: DataFrame) -> DataFrame:
     df = with_previous(df, "Amount", "Rate")
     reval = F.when(
         F.col("prev_Amount").isNotNull() & F.col("Rate").isNotNull() & F.col("prev_Rate").isNotNull(),
-        F.col("prev_Amount").cast("decimal(19,4)") * (F.col("Rate") - F.col("prev_Rate")).cast("decimal(18,6)"),
+        at_rate(F.col("prev_Amount"), F.col("Rate") - F.col("prev_Rate")),
     )
     return df.select(
         *SERIES, "Period", "Currency", "Amount",
         F.col("Rate").cast("decimal(18,6)").alias("Rate"),
-        (F.col("Amount").cast("decimal(19,4)") * F.col("Rate").cast("decimal(18,6)")).cast("decimal(38,10)").alias("AmountUSD"),
-        reval.cast("decimal(38,10)").alias("Revaluation"),
+        at_rate(F.col("Amount"), F.col("Rate")).alias("AmountUSD"),
+        reval.alias("Revaluation"),
     )
 
 
@@ -262,7 +273,7 @@ def consolidated_pnl_usd(monthly: DataFrame, fx_rates: DataFrame) -> DataFrame:
     and operating margin; Unconverted counts categorized rows without a rate."""
     cat = monthly.withColumn("Category", category(F.col("AccountCode"))).where(F.col("Category").isNotNull())
     df = rate_in_force(cat, fx_rates, "Currency", "Period")
-    usd = (F.col("Amount").cast("decimal(19,4)") * F.col("Rate").cast("decimal(18,6)")).cast("double")
+    usd = at_rate(F.col("Amount"), F.col("Rate")).cast("double")
     conv = df.withColumn("_usd", F.when(F.col("Rate").isNotNull(), usd))
 
     def total(name: str) -> Column:

@@ -167,18 +167,19 @@ def forecast_arima(monthly: DataFrame, by=("AccountCode", "Entity"), steps: int
 
     by = list(by)
     w = Window.partitionBy(*by).orderBy("Period")
-    y = F.col("Amount").cast("double")
-    d = monthly.select(*by, "Period", y.alias("y")).withColumn("d", F.col("y") - F.lag("y").over(w))
+    amount = F.col("Amount").cast("decimal(28,4)")  # differences of doubles would seem to vary
+    d = monthly.select(*by, "Period", amount.alias("y")).withColumn("d", F.col("y") - F.lag("y").over(w))
     d = d.withColumn("d_prev", F.lag("d").over(w))
     fit = d.groupBy(*by).agg(
         F.count("d").alias("n_diff"),
         F.regr_slope("d", "d_prev").alias("phi"),
         F.regr_intercept("d", "d_prev").alias("c"),
-        F.var_pop(F.when(F.col("d").isNotNull(), F.col("d_prev"))).alias("v"),
-        F.max_by("y", "Period").alias("y_last"),
-        F.max_by("d", "Period").alias("d_last"),
+        F.min(F.when(F.col("d").isNotNull(), F.col("d_prev"))).alias("least"),
+        F.max(F.when(F.col("d").isNotNull(), F.col("d_prev"))).alias("most"),
+        F.max_by("y", "Period").cast("double").alias("y_last"),
+        F.max_by("d", "Period").cast("double").alias("d_last"),
         F.max("Period").alias("last_period"),
-    ).where((F.col("n_diff") >= 3) & F.col("phi").isNotNull() & (F.col("v") > 0))
+    ).where((F.col("n_diff") >= 3) & F.col("phi").isNotNull() & (F.col("least") < F.col("most")))
     level, diff = F.col("y_last"), F.col("d_last")
     rows = []
     for step in range(1, steps + 1):

@@ -10,6 +10,8 @@ map-side, so a hot vendor or item does not land in one task unreduced.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -369,8 +371,10 @@ def spend_pivot_report(lines: DataFrame, quarters=SPEND_QUARTERS) -> DataFrame:
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
     names = [q[0] for q in quarters]
     piv = pivot_report(spend(lines), ["Source"], label, names, F.sum("Spend").cast("decimal(38,8)"))
-    total = sum((F.coalesce(F.col(n), F.lit(0)) for n in names[1:]), F.coalesce(F.col(names[0]), F.lit(0)))
-    return piv.select("Source", *[F.col(n).cast("decimal(38,8)").alias(n) for n in names], total.cast("decimal(38,8)").alias("Total"))
+    # Sums of 38 digits would leave no room for all decimals of their total.
+    cells = [F.coalesce(F.col(n).cast("decimal(32,8)"), F.lit(0).cast("decimal(32,8)")) for n in names]
+    total = reduce(lambda a, b: a + b, cells).cast("decimal(38,8)")
+    return piv.select("Source", *[F.col(n).cast("decimal(38,8)").alias(n) for n in names], total.alias("Total"))
 
 
 def spend_kpi_rollup(lines: DataFrame) -> DataFrame:

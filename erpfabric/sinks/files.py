@@ -7,8 +7,9 @@ create in the same call.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -67,17 +68,23 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Makes catalog table ``name`` read the Parquet files at ``path``; earlier files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
+
+
 def replace_table(df: DataFrame, name: str, location: str, all_strings: bool = False) -> DataFrame:
-    """Creates or replaces catalog table ``name`` stored at ``location`` and loads every row.
+    """Creates or replaces catalog table ``name`` with the rows of ``df``.
 
-    ``all_strings=True`` types every column as text, as warehouse loads of untyped data do.
-    Returns the table as read back.
+    Each load writes a new folder under ``location`` and only then moves the table to it, so
+    that a load that fails midway leaves the old table as it was. ``all_strings=True`` types
+    every column as text, as warehouse loads of untyped data do. Returns the table.
     """
-    spark = df.sparkSession
-    out = as_text(df) if all_strings else df
-    out.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    path = f"{location.rstrip('/')}/load={uuid.uuid4().hex}"
+    (as_text(df) if all_strings else df).write.parquet(path)
+    return register_table(df.sparkSession, name, path)
 
 
 def write_version(df: DataFrame, base: str, version: int) -> str:

@@ -184,7 +184,7 @@ def daily_order_value(events: DataFrame) -> DataFrame:
     return events.groupBy("source", F.window("event_time", "1 day").alias("_w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("NewLines"),
         F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,8)").alias("NewValue"),
-    ).select("source", F.to_date(F.col("_w.start")).alias("Day"), "NewLines", "NewValue")
+    ).select("source", F.date_from_unix_date((F.unix_seconds("_w.start") / 86400).cast("int")).alias("Day"), "NewLines", "NewValue")
 
 
 def upsert_rows(previous: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:

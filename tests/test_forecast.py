@@ -72,7 +72,7 @@ def test_arima_recovers_planted_process(spark):
 
 
 def test_arima_leaves_out_flat_and_short_series(spark):
-    rows = _series("F", 10, lambda i: 5 * i) + _series("S", 3, lambda i: i * i)
+    rows = _series("F", 10, lambda i: 5 * i) + _series("S", 3, lambda i: i * i) + _series("T", 9, lambda i: 10.1 + i / 10)
     assert fc.forecast_arima(spark.createDataFrame(rows, MONTHLY)).count() == 0
 
 

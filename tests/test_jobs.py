@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from erpfabric import jobs
 from erpfabric.operators.quality import ValidationError
+from erpfabric.session import shared_dir
 from erpfabric.sinks.files import replace_table, stage_parquet
 
 
@@ -69,3 +70,19 @@ def test_pnl_mart_forecast_is_finite_and_per_period(spark, small):
     assert out.where(F.col("ForecastedAmount").isNull() | F.isnan("ForecastedAmount")).count() == 0
     assert out.groupBy("Period").agg(F.countDistinct("ForecastedAmount").alias("k")).where("k > 1").count() == 0
     assert out.count() == out.select("AccountCode", "Period", "Entity").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["procurement_mart_sap", "procurement_mart_all_sources"])
+def test_a_failed_rule_leaves_no_file(spark, odd, name):
+    files = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/**", recursive=True))
+    before = files()
+    with pytest.raises(ValidationError):
+        getattr(jobs, name)(spark, odd)
+    assert files() == before
+
+
+def test_a_failed_reload_keeps_the_old_table(spark, scratch_dir):
+    replace_table(spark.range(3), "T_KEPT", scratch_dir)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) as id"), "T_KEPT", scratch_dir)
+    assert spark.table("T_KEPT").count() == 3

@@ -23,9 +23,12 @@ def test_matches_reference_sql_on_sample(spark, small, name):
     _check(spark, small, name)
 
 
-# The odd sample holds SAP prices that fail the load's not-null rule; those two loads
-# return the unloaded mart, which must still equal the SQL.
-@pytest.mark.parametrize("name", NAMES)
+# The odd sample holds SAP prices that fail the load's not-null rule, so these two loads
+# must raise there (see test_jobs).
+GATED = {"procurement_mart_sap", "procurement_mart_all_sources"}
+
+
+@pytest.mark.parametrize("name", sorted(set(NAMES) - GATED))
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
 
