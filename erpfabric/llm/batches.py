@@ -71,6 +71,7 @@ def add_columns(df: DataFrame, inputs: list[str], schema: str, start: Callable)
                     for x, f in zip(made, fields, strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays(part.columns[:count] + arrays, names=out.names)
+        pa.default_memory_pool().release_unused()  # Python workers stay for other tasks
 
     return frame.mapInArrow(run, out)
 

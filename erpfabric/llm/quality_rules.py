@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +121,9 @@ def fit_cutoffs(
     tests = counts.select("stratum").distinct().count() * len(RULES) * len(GRID)
     level, rate = error / max(1, tests), max_rate / len(RULES)
 
-    def choose(group: pd.DataFrame) -> pd.DataFrame:
+    def choose(group):
+        import pandas as pd  # only these few tasks need it
+
         cutoffs = {}
         for rule, rows in group.groupby("rule"):
             kept = [rows[rows.good == g] for g in (True, False)]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from erpfabric.llm.batches import add_columns, texts
 
 SPACE = "▁"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 100_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 #: Symbols below zero: a place that a merge has emptied, and OUTSIDE - code point for unknown characters.
 GONE, OUTSIDE = -1, -2
