@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def quoted(name: str) -> str:
@@ -51,7 +53,13 @@ def add_columns(df: DataFrame, inputs: list[str], schema: str, start: Callable)
     ``start()`` runs once per task and returns a function of the ``inputs`` columns (Arrow
     arrays) that returns one list or array per new column. A column of ``df`` that has the
     name of a new one is replaced.
+
+    Lowers the session's limit on rows per Arrow batch to ``BATCH_ROWS`` where it is higher:
+    rows that hold whole texts are long, and several batches are in memory at a time.
     """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_KEY)) <= BATCH_ROWS:
+        conf.set(_BATCH_KEY, BATCH_ROWS)
     new = StructType.fromDDL(schema)
     taken = {f.name.lower() for f in new}
     kept = [c for c in df.columns if c.lower() not in taken]
