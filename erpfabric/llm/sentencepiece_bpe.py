@@ -3,7 +3,9 @@
 The encoder keeps, for each piece of text, an agenda of its adjacent symbol pairs ordered by
 the score of the symbol that each pair would form. The best pair (the leftmost of equals)
 merges, its two neighbours get new entries, and so on until no pair forms a vocabulary
-piece. Characters outside the vocabulary become byte pieces.
+piece. Characters outside the vocabulary become byte pieces. Short words of one length keep
+their agendas side by side in one array, so that a step merges the best pair of each of them;
+longer words have a heap each.
 
 In such vocabularies no piece reaches over a word's start, so text is cut into words and
 single line breaks first and every distinct one is encoded once per Python worker.
@@ -29,6 +31,11 @@ from erpfabric.llm.batches import add_columns, texts
 
 SPACE = "▁"
 WORDS_KEPT = 100_000
+#: Longest word, in characters, whose agenda shares an array; its position takes five bits.
+SHORT = 32
+TOGETHER = 10_000
+#: An agenda's entry for a pair that doesn't merge.
+NONE = np.iinfo(np.int32).max
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 #: Symbols below zero: a place that a merge has emptied, and OUTSIDE - code point for unknown characters.
 GONE, OUTSIDE = -1, -2
@@ -76,6 +83,14 @@ class Vocabulary:
                 left, right = self.symbols.get(piece[:cut]), self.symbols.get(piece[cut:])
                 if left is not None and right is not None:
                     self.pairs[left, right] = (places[-model.pieces[i].score], i)
+        # The same as arrays, ordered by a key made of both symbols; negative symbols never match.
+        keys = np.array([left << 31 | right for left, right in self.pairs], dtype=np.int64)
+        values = np.array([(place >> 32, made) for place, made in self.pairs.values()], dtype=np.int32)
+        order = np.argsort(keys)
+        self.pair_keys, self.pair_places, self.pair_made = keys[order], values[order, 0], values[order, 1]
+        self.symbol_of = OUTSIDE - np.arange(0x110000)
+        singles = {ord(c): i for c, i in self.symbols.items() if len(c) == 1}
+        self.symbol_of[list(singles)] = list(singles.values())
         # Whether a comma or full stop never merges with a letter before it.
         self.marks_stand_alone = not any(re.search("[A-Za-z][.,]", piece) for piece in self.ids)
         self.bytes_of = [self._bytes(i) for i in range(len(self.pieces))]
@@ -128,6 +143,70 @@ def encode_word(vocabulary: Vocabulary, word: str) -> list[int]:
     return vocabulary.finish([s for s in symbols if s != GONE])
 
 
+def encode_short_words(vocabulary: Vocabulary, words: list[str]) -> list[bytes]:
+    """Ids, as in :func:`encode_word`, of words that all have the same length of up to ``SHORT``.
+
+    Row i of each array holds the i-th characters of all words. One more row stands for what
+    is before and after a word; it never merges.
+    """
+    size, n = len(words[0]), len(words)
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").reshape(n, size).T
+    symbols = np.full((size + 1, n), GONE)
+    symbols[:size] = vocabulary.symbol_of[codes]
+    rows = np.arange(size + 1)[:, None]
+    before, after = np.repeat((rows - 1) % (size + 1), n, axis=1), np.repeat((rows + 1) % (size + 1), n, axis=1)
+    agenda, made = np.full((size + 1, n), NONE, dtype=np.int32), np.zeros((size + 1, n), dtype=np.int32)
+
+    def enter(left, word, pair):
+        key = pair[0] << 31 | pair[1]
+        at = np.minimum(np.searchsorted(vocabulary.pair_keys, key), len(vocabulary.pair_keys) - 1)
+        merges = vocabulary.pair_keys[at] == key
+        agenda[left, word] = np.where(merges, vocabulary.pair_places[at] * SHORT + left, NONE)
+        made[left, word] = vocabulary.pair_made[at]
+
+    everyone = np.arange(n)
+    for i in range(size - 1):
+        enter(i, everyone, (symbols[i], symbols[i + 1]))
+    word = everyone
+    while True:
+        top = agenda[:, word].min(axis=0)
+        word, top = word[top < NONE], top[top < NONE]
+        if not len(word):
+            break
+        left = top % SHORT
+        right = after[left, word]
+        first, last = before[left, word], after[right, word]
+        merged = symbols[left, word] = made[left, word]
+        symbols[right, word], agenda[right, word] = GONE, NONE
+        after[left, word], before[last, word] = last, left
+        enter(left, word, (merged.astype(np.int64), symbols[last, word]))
+        enter(first, word, (symbols[first, word], merged))
+    left_over = symbols.T != GONE
+    flat = symbols.T[left_over].astype("<i4").tobytes()
+    ends = (4 * np.cumsum(left_over.sum(axis=1))).tolist()
+    ids = [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    unusual = (symbols < GONE) | (symbols >= len(vocabulary.pieces))
+    for i in np.flatnonzero(unusual.any(axis=0)).tolist():
+        ids[i] = array("i", vocabulary.finish(np.frombuffer(ids[i], dtype="<i4").tolist())).tobytes()
+    return ids
+
+
+def encode_words(vocabulary: Vocabulary, words: list[str]) -> dict[str, bytes]:
+    """The ids of distinct words as little-endian numbers of four bytes."""
+    by_length: dict[int, list[str]] = {}
+    for word in words:
+        by_length.setdefault(len(word), []).append(word)
+    found = {}
+    for size, group in by_length.items():
+        if size <= SHORT:
+            for i in range(0, len(group), TOGETHER):
+                some = group[i : i + TOGETHER]
+                found.update(zip(some, encode_short_words(vocabulary, some), strict=True))
+        else:
+            found.update((w, array("i", encode_word(vocabulary, w)).tobytes()) for w in group)
+    return found
+
+
 class Encoder:
     """Encodes texts word by word and keeps the ids of up to ``WORDS_KEPT`` distinct words."""
 
@@ -154,19 +233,20 @@ class Encoder:
         marked = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()} if self.vocabulary.marks_stand_alone else set()
         parts = (words - marked).union(*({w[:-1], w[-1:]} for w in marked))
         new = [w.decode() for w in parts if w not in self.known]
-        ids = [encode_word(self.vocabulary, w.replace(" ", SPACE)) for w in new]
+        found = encode_words(self.vocabulary, [w.replace(" ", SPACE) for w in new])
+        ids = [found[w.replace(" ", SPACE)] for w in new]
         if self.check:
             self._compare(new, ids)
-        self.known.update((w.encode(), array("i", i).tobytes()) for w, i in zip(new, ids, strict=True))
+        self.known.update(zip(map(str.encode, new), ids, strict=True))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
-    def _compare(self, words: list[str], ids: list[list[int]]) -> None:
+    def _compare(self, words: list[str], ids: list[bytes]) -> None:
         """Each word after a line break, which takes up the space that the library puts first."""
         library = self.vocabulary.library
-        first = library.encode("\n")
+        first = array("i", library.encode("\n")).tobytes()
         for word, own, other in zip(words, ids, library.encode(["\n" + w for w in words], num_threads=1), strict=True):
-            if first + own != other:
-                raise ValueError(f"{word[:200]!r}: encoded as {own[:50]}, by the library as {other[len(first):][:50]}")
+            if first + own != array("i", other).tobytes():
+                raise ValueError(f"{word[:200]!r} is encoded otherwise than by the library, as {other[:50]} after a line break")
 
 
 @lru_cache(maxsize=2)

@@ -65,3 +65,13 @@ def test_archive_of_odd_rows(odd_docs, no_docs):
     assert [r.doc_id for r in rows] == [None, 1, 1, 2, 3, 4, 5, 6, 7]
     assert rows[5].ids == [1]
     assert read(token_archive.tokenize(no_docs)).count() == 0
+
+
+def test_short_words_merge_as_by_a_heap_each():
+    vocabulary = sentencepiece_bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chance = random.Random(5)
+    marks = sentencepiece_bpe.SPACE + "aaeinorstdlhé.,'-0123ßж漢\U0001f642\x00\n"
+    made_up = {"".join(chance.choices(marks, k=chance.randint(1, 40))) for _ in range(3000)}
+    found = sentencepiece_bpe.encode_words(vocabulary, sorted(made_up))
+    for word in made_up:
+        assert np.frombuffer(found[word], dtype="<i4").tolist() == sentencepiece_bpe.encode_word(vocabulary, word)
