@@ -1,160 +1,142 @@
-"""Forecasts of monthly series with Spark aggregates: trend plus yearly seasonality,
-prediction intervals and ARIMA(1,1,0) with drift.
-
-Every model is fitted per series with grouped aggregates (``regr_slope``,
-``regr_intercept``, residual means), so a series' fit only sees its own rows and the
-work spreads over series. Time is measured in years since 1970 so that the daily dates
-of the horizon and the monthly history share one axis.
-
-The seasonal model is a line plus one level per calendar month, fitted exactly by least
-squares with calendar-month fixed effects. With fewer than two years of history a calendar
-month has at most one observation and its level would reproduce the input exactly, so
-shorter series use the line alone.
+"""Forecasts of monthly series: trend plus yearly seasonality, prediction intervals and
+ARIMA(1,1,0) with drift.
+
+The seasonal model is a line plus ``WAVES`` yearly sine and cosine waves, the same for every
+length of history. The waves' coefficients are penalised as if one more observation had said
+that they are zero, so a short history gets a careful season and a long one its own. One
+grouped aggregate sums the products that the fit needs; the small systems of equations are then
+solved in batches with one row per series.
 """
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpfabric.session import materialize
 
-# Two-sided 80% quantile of the standard normal distribution.
-Z_80 = 1.2815516
-
 DAYS_PER_YEAR = 365.25
-
-
-def _t(date: Column) -> Column:
-    return F.unix_date(date).cast("double") / F.lit(DAYS_PER_YEAR)
-
-
-def fit_seasonal(history: DataFrame, by: list[str], date: str, y: str, min_points: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Fits trend + calendar-month seasonality per group ``by`` by least squares.
-
-    With two years of history or more the model is y = b x t + alpha(month), solved exactly
-    with calendar-month fixed effects: b comes from t and y centred within each calendar
-    month, alpha(month) = mean y - b x mean t of that month. Shorter histories get the plain
-    least-squares line. Returns (fit, season): ``fit`` has one row per group with a, b, n,
-    tbar, sxx, sigma and the last date; ``season`` one row per group and calendar month
-    (``_m``) with its ``effect`` around a.
-
-    The history is read many times by the fit (line, month means, within-month spread,
-    residuals) and by the forecasts that join the fit, so it is written once to the shared
-    folder first: the raw tables behind it are scanned and aggregated once, and every later
-    pass reads one row per series and month.
+WAVES = 3
+TERMS = 2 + 2 * WAVES
+PENALTY = np.diag([0.0, 0.0] + [1.0] * (2 * WAVES))
+
+
+def _terms(date: Column) -> list[Column]:
+    """The model's terms at a date: level, years since 2020 and the yearly waves."""
+    years = F.unix_date(date).cast("double") / DAYS_PER_YEAR - 50
+    waves = [f(years * (2 * math.pi * k)) for k in range(1, WAVES + 1) for f in (F.sin, F.cos)]
+    return [F.lit(1.0), years, *waves]
+
+
+def _solver():
+    """A function for the executors, which travels whole: they need not have this package."""
+
+    def solve(batches):
+        """Coefficients and error measures from the summed products, one row per series."""
+        for batch in batches:
+            if batch.empty:
+                continue
+            gram = np.stack(batch.pop("gram").to_list()).reshape(-1, TERMS, TERMS)
+            xy, yy = np.stack(batch.pop("xy").to_list()), batch.pop("yy").to_numpy()
+            inverse = np.linalg.pinv(gram + PENALTY, rcond=1e-13, hermitian=True)
+            found = np.einsum("nij,nj->ni", inverse, xy)
+            rest = yy - 2 * (found * xy).sum(axis=1) + np.einsum("ni,nij,nj->n", found, gram, found)
+            # With noise alone, the squared residuals sum to the variance times this number.
+            hat = inverse @ gram
+            free = batch["n"].to_numpy() - 2 * np.trace(hat, axis1=1, axis2=2) + np.trace(hat @ hat, axis1=1, axis2=2)
+            sigma = np.sqrt(np.maximum(rest, 0) / np.maximum(free, 1e-6))
+            yield batch.assign(
+                coefficients=list(found), spread=list(inverse.reshape(-1, TERMS * TERMS)), free=free, sigma=sigma
+            )
+
+    return solve
+
+
+def fit_seasonal(history: DataFrame, by: list[str], date: str, y: str, min_points: int = 3) -> DataFrame:
+    """Fits the seasonal model per group ``by``, or one for all rows if ``by`` is empty.
+
+    Returns per group of at least ``min_points`` rows with a date and a value: ``n``,
+    ``last_ds``, the ``coefficients``, their ``spread`` (covariance by residual variance, row by
+    row), the residual degrees of freedom ``free`` and the residual deviation ``sigma``.
     """
-    h = materialize(
-        history.select(*by, F.col(date).alias("_ds"), F.col(y).cast("double").alias("_y")).withColumns(
-            {"_t": _t(F.col("_ds")), "_m": F.month(F.col("_ds"))}
-        )
-    )
-    line = h.groupBy(*by).agg(
-        F.regr_intercept("_y", "_t").alias("a0"),
-        F.regr_slope("_y", "_t").alias("b0"),
+    x, value = _terms(F.col(date)), F.col(y).cast("double")
+    known = history.where(F.col(date).isNotNull() & F.col(y).isNotNull())
+    known = known.select(*by, F.col(date).alias("_ds"), value.alias("_y"), *[c.alias(f"_x{i}") for i, c in enumerate(x)])
+    pairs = [(min(i, j), max(i, j)) for i in range(TERMS) for j in range(TERMS)]
+    sums = known.groupBy(*by).agg(
         F.count("_y").alias("n"),
-        F.avg("_t").alias("tbar"),
-        F.regr_sxx("_y", "_t").alias("sxx"),
-        F.avg("_y").alias("ybar"),
-        F.min("_ds").alias("first_ds"),
         F.max("_ds").alias("last_ds"),
+        F.array(*[F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")) for i, j in pairs]).alias("gram"),
+        F.array(*[F.sum(F.col(f"_x{i}") * F.col("_y")) for i in range(TERMS)]).alias("xy"),
+        F.sum(F.col("_y") * F.col("_y")).alias("yy"),
     ).where(F.col("n") >= min_points)
-    months = h.groupBy(*by, "_m").agg(F.avg("_t").alias("_tm"), F.avg("_y").alias("_ym"))
-    within = (
-        h.join(months, [*by, "_m"], "inner")
-        .withColumns({"_dt": F.col("_t") - F.col("_tm"), "_dy": F.col("_y") - F.col("_ym")})
-        .groupBy(*by)
-        .agg(F.sum(F.col("_dt") * F.col("_dy")).alias("_sxy_w"), F.sum(F.col("_dt") * F.col("_dt")).alias("_sxx_w"))
-    )
-    fit = line.join(within, by, "left").withColumn(
-        "seasonal",
-        (F.months_between(F.col("last_ds"), F.col("first_ds")) >= 23) & (F.col("_sxx_w") > 1e-12),
-    )
-    # A flat time axis (all dates equal) has no slope: the line falls back to the mean level.
-    fit = fit.withColumn(
-        "b",
-        F.when(F.col("seasonal"), F.col("_sxy_w") / F.col("_sxx_w")).otherwise(F.coalesce(F.col("b0"), F.lit(0.0))),
-    )
-    alpha = months.join(fit.where(F.col("seasonal")).select(*by, "b"), by, "inner").withColumn(
-        "_alpha", F.col("_ym") - F.col("b") * F.col("_tm")
-    )
-    level = alpha.groupBy(*by).agg(F.avg("_alpha").alias("_a_season"))
-    fit = fit.join(level, by, "left").withColumn(
-        "a",
-        F.when(F.col("seasonal"), F.col("_a_season")).otherwise(F.coalesce(F.col("a0"), F.col("ybar"))),
-    )
-    season = alpha.join(level, by, "inner").select(
-        *by, "_m", (F.col("_alpha") - F.col("_a_season")).alias("effect")
-    )
-    # Residual spread around the full model, for prediction intervals.
-    r2 = (
-        h.join(fit.select(*by, "a", "b"), by, "inner")
-        .join(season, [*by, "_m"], "left")
-        .withColumn("_e", F.col("_y") - (F.col("a") + F.col("b") * F.col("_t") + F.coalesce(F.col("effect"), F.lit(0.0))))
-        .groupBy(*by)
-        .agg(F.sum(F.col("_e") * F.col("_e")).alias("sse"), F.count("_e").alias("_n"))
-    )
-    fit = fit.join(r2, by, "left").withColumn(
-        "sigma",
-        F.when(F.col("_n") > 2, F.sqrt(F.col("sse") / (F.col("_n") - 2))).otherwise(F.lit(0.0)),
-    )
-    return fit.select(*by, "a", "b", "n", "tbar", "sxx", "sigma", "first_ds", "last_ds", "seasonal"), season
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sums.schema if f.name not in ("gram", "xy", "yy"))
+    return sums.mapInPandas(_solver(), f"{kept}, coefficients array<double>, spread array<double>, free double, sigma double")
 
 
-def predict(dates: DataFrame, fit: DataFrame, season: DataFrame, by: list[str], date: str) -> DataFrame:
-    """Adds Forecast to rows carrying ``by`` and a ``date``."""
-    df = dates.join(fit.select(*by, "a", "b"), by, "inner").withColumn("_m", F.month(date))
-    df = df.join(season, [*by, "_m"], "left")
-    return df.withColumn(
-        "Forecast", F.col("a") + F.col("b") * _t(F.col(date)) + F.coalesce(F.col("effect"), F.lit(0.0))
-    ).drop("a", "b", "_m", "effect")
+def _value(date: Column, coefficients: list[Column]) -> Column:
+    return sum((c * x for c, x in zip(coefficients, _terms(date), strict=True)), F.lit(0.0))
 
 
 def series_forecast(monthly: DataFrame, by=("AccountCode", "Entity"), horizon_days: int = 90, min_points: int = 3) -> DataFrame:
     """History and ``horizon_days`` future days per series with at least ``min_points``
     months: by..., ds, IsHistory, Actual, Forecast."""
-    return _forecast_with_fit(monthly, list(by), horizon_days, min_points)[0]
+    rows = _forecast_with_fit(monthly, list(by), horizon_days, min_points)
+    return rows.select(*by, "ds", "IsHistory", "Actual", "Forecast")
 
 
-def _forecast_with_fit(monthly: DataFrame, by: list[str], horizon_days: int, min_points: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of :func:`series_forecast` together with the fit they come from."""
-    fit, season = fit_seasonal(monthly, by, "Period", "Amount", min_points)
-    hist = monthly.join(fit.select(*by), by, "left_semi").select(
-        *by, F.col("Period").alias("ds"), F.lit(True).alias("IsHistory"), F.col("Amount").alias("Actual")
-    )
-    future = fit.select(
-        *by,
-        F.explode(F.sequence(F.date_add("last_ds", 1), F.date_add("last_ds", horizon_days))).alias("ds"),
-    ).select(*by, "ds", F.lit(False).alias("IsHistory"), F.lit(None).cast("decimal(28,4)").alias("Actual"))
-    rows = hist.unionByName(future)
-    return predict(rows, fit, season, by, "ds").select(*by, "ds", "IsHistory", "Actual", "Forecast"), fit
+def _forecast_with_fit(monthly: DataFrame, by: list[str], horizon_days: int, min_points: int) -> DataFrame:
+    """The rows of :func:`series_forecast` with the columns of their series' fit.
+
+    The monthly history is written once: both the fit and the history's own rows read it.
+    """
+    monthly = materialize(monthly.select(*by, "Period", "Amount"))
+    fit = materialize(fit_seasonal(monthly, by, "Period", "Amount", min_points))
+    past = monthly.select(*by, F.col("Period").alias("ds"), F.lit(True).alias("IsHistory"), F.col("Amount").alias("Actual"))
+    days = F.sequence(F.date_add("last_ds", 1), F.date_add("last_ds", horizon_days))
+    future = fit.select("*", F.explode(days).alias("ds"), F.lit(False).alias("IsHistory"))
+    rows = past.join(fit, by).unionByName(future.withColumn("Actual", F.lit(None).cast(monthly.schema["Amount"].dataType)))
+    return rows.withColumn("Forecast", _value(F.col("ds"), [F.col("coefficients")[i] for i in range(TERMS)]))
 
 
 def forecast_interval(monthly: DataFrame, by=("AccountCode", "Entity"), level: float = 0.8, horizon_days: int = 90,
                       min_points: int = 3) -> DataFrame:
-    """Prediction intervals around :func:`series_forecast` at a two-sided ``level``:
-    Forecast +/- z x sigma x sqrt(1 + 1/n + (t - tbar)^2 / Sxx), which widens with distance
-    from the history. The forecast and its intervals share one fit per series."""
+    """Prediction intervals around :func:`series_forecast` at a two-sided ``level``.
+
+    They hold the noise of one observation and the error of all coefficients, the season's
+    included. Half the width is that deviation times Student's quantile (by its expansion
+    around the normal one). A future day's interval is never narrower than an earlier one's.
+    """
     by = list(by)
-    level_z = Z_80 if level == 0.8 else NormalDist().inv_cdf(0.5 + level / 2)
-    fc, fit = _forecast_with_fit(monthly, by, horizon_days, min_points)
-    df = fc.join(fit.select(*by, "n", "tbar", "sxx", "sigma"), by, "inner")
-    lever = F.when(
-        F.col("sxx") > 0, F.pow(_t(F.col("ds")) - F.col("tbar"), 2) / F.col("sxx")
-    ).otherwise(F.lit(0.0))
-    half = F.lit(level_z) * F.col("sigma") * F.sqrt(F.lit(1.0) + F.lit(1.0) / F.col("n") + lever)
-    return df.select(*by, "ds", "Forecast", (F.col("Forecast") - half).alias("Lower"), (F.col("Forecast") + half).alias("Upper"))
+    z = NormalDist().inv_cdf(0.5 + level / 2)
+    free = F.greatest(F.col("free"), F.lit(1.0))
+    quantile = z + (z**3 + z) / (4 * free) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * free * free)
+    x = [F.col(f"_x{i}") for i in range(TERMS)]
+    error = sum((F.col("spread")[i * TERMS + j] * x[i] * x[j] for i in range(TERMS) for j in range(TERMS)), F.lit(1.0))
+    rows = _forecast_with_fit(monthly, by, horizon_days, min_points)
+    rows = rows.select("*", *[c.alias(f"_x{i}") for i, c in enumerate(_terms(F.col("ds")))])
+    rows = rows.withColumn("half", quantile * F.col("sigma") * F.sqrt(F.greatest(error, F.lit(1.0))))
+    so_far = Window.partitionBy(*by, "IsHistory").orderBy("ds")
+    # A trace more each day, above the rounding of both bounds, which could else undo a tie.
+    trace = 1e-12 * F.datediff("ds", "last_ds") * F.max(F.abs("Forecast") + F.col("half")).over(so_far)
+    half = F.when(F.col("IsHistory"), F.col("half")).otherwise(F.max("half").over(so_far) + trace)
+    return rows.select(*by, "ds", "Forecast", (F.col("Forecast") - half).alias("Lower"), (F.col("Forecast") + half).alias("Upper"))
 
 
 def pooled_forecast(df: DataFrame, date: str, y: str, out: str) -> DataFrame:
     """Adds ``out``: the in-sample prediction of one trend + seasonality model fitted on
-    all rows pooled. Rows with the same date get the same value; no row is added or lost."""
-    keyed = df.withColumn("_all", F.lit(1))
-    fit, season = fit_seasonal(keyed, ["_all"], date, y, min_points=1)
-    pred = predict(keyed.select("_all", date).distinct(), fit, season, ["_all"], date)
-    return keyed.join(pred.withColumnRenamed("Forecast", out), ["_all", date], "left").drop("_all")
+    all rows pooled. Rows with the same date get the same value; no row is added or lost.
+
+    The model is one row of ``TERMS`` numbers, which become constants of the result's plan.
+    """
+    fit = fit_seasonal(df, [], date, y, min_points=1).select("coefficients").first()
+    if fit is None:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    return df.withColumn(out, _value(F.col(date), [F.lit(c) for c in fit.coefficients]))
 
 
 def forecast_arima(monthly: DataFrame, by=("AccountCode", "Entity"), steps: int = 6) -> DataFrame:
@@ -163,8 +145,6 @@ def forecast_arima(monthly: DataFrame, by=("AccountCode", "Entity"), steps: int
     Series with fewer than 3 differences, or no variation in d_(t-1), are left out. Output
     rows per series and Step 1..``steps``: by..., Step, Period, c, phi, Forecast.
     """
-    from pyspark.sql import Window
-
     by = list(by)
     w = Window.partitionBy(*by).orderBy("Period")
     amount = F.col("Amount").cast("decimal(28,4)")  # differences of doubles would seem to vary

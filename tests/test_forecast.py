@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -22,13 +23,38 @@ def _series(code, n, f, skip=()):
     return [(code, "E", _month(i), Decimal(str(round(f(i), 4)))) for i in range(n) if i not in skip]
 
 
+def _years(day):
+    return (day - dt.date(1970, 1, 1)).days / 365.25  # the model's time axis
+
+
+def _wave(day):
+    return 40 * math.sin(2 * math.pi * _years(day)) + 15 * math.cos(4 * math.pi * _years(day))
+
+
 def test_seasonal_model_recovers_trend_and_season(spark):
-    season = [5, -3, 0, 2, 8, -6, 1, 0, -4, 3, -2, -4]
-    years = lambda i: (_month(i) - dt.date(1970, 1, 1)).days / 365.25  # the model's time axis
-    rows = _series("S", 36, lambda i: 100 + 30 * (years(i) - 52) + season[i % 12])
-    out = fc.series_forecast(spark.createDataFrame(rows, MONTHLY)).where(F.col("IsHistory"))
+    line = lambda day: 100 + 30 * (_years(day) - 52)
+    rows = _series("S", 60, lambda i: line(_month(i)) + _wave(_month(i)))
+    for r in fc.series_forecast(spark.createDataFrame(rows, MONTHLY)).collect():
+        assert r.Forecast == pytest.approx(line(r.ds) + _wave(r.ds), abs=4)  # a tenth of the season
+
+
+def test_one_pooled_year_has_a_season(spark):
+    rows = [r for k in range(40) for r in _series(f"A{k}", 12, lambda i: 500 + k + _wave(_month(i)))]
+    out = fc.pooled_forecast(spark.createDataFrame(rows, MONTHLY), "Period", "Amount", "F").where("AccountCode = 'A0'")
     for r in out.collect():
-        assert r.Forecast == pytest.approx(float(r.Actual), abs=1e-3)
+        assert r.F == pytest.approx(519.5 + _wave(r.Period), abs=4)
+
+
+@pytest.mark.parametrize("months", [14, 30])
+def test_intervals_cover_four_fifths_of_the_next_values(spark, months):
+    chance = random.Random(3)
+    rows = [r for k in range(1500) for r in _series(f"N{k}", months + 1, lambda i: chance.gauss(100, 10))]
+    df = spark.createDataFrame(rows, MONTHLY)
+    last = F.lit(_month(months))
+    out = fc.forecast_interval(df.where(F.col("Period") < last)).where(F.col("ds") == last)
+    both = out.join(df.withColumnRenamed("Period", "ds"), ["AccountCode", "Entity", "ds"])
+    share = both.agg(F.avg(F.col("Amount").between(F.col("Lower"), F.col("Upper")).cast("int"))).first()[0]
+    assert 0.75 <= share <= 0.85
 
 
 def test_series_forecast_laws(spark):
