@@ -244,6 +244,17 @@ def budget_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     return fin.budget_vs_actual(fin.scenario_comparison(Landing(spark, root).balances))
 
 
+def gaap_ifrs_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Local GAAP and IFRS views of each P&L line, with the adjustments between them."""
+    t = Landing(spark, root)
+    return fin.gaap_ifrs_bridge(t.balances, t.adjustments)
+
+
+def credit_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Open receivables per customer and currency by age on 2025-06-30, the day of the extract."""
+    return fin.credit_exposure(Landing(spark, root).receivables, dt.date(2025, 6, 30))
+
+
 def liquidity_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Current assets over current liabilities per entity and month."""
     t = Landing(spark, root)

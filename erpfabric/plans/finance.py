@@ -345,44 +345,45 @@ def procurement_payroll_usd(balances: DataFrame, accounts: DataFrame, fx_rates:
     return rated.groupBy(F.col("Period").alias("Month")).agg(F.sum(usd).alias("PayrollUSD"))
 
 
-# Accounting standards of the GAAP/IFRS bridge.
-STANDARDS = ("LOCAL_GAAP", "IFRS")
+def _total(amount: Column) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,4)")
 
 
-def gaap_ifrs_bridge(monthly: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Each monthly balance under local GAAP and IFRS, and the difference between them.
+def gaap_ifrs_bridge(balances: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Actual P&L balances under local GAAP and IFRS per account, entity and month.
 
-    ``adjustments`` holds AccountCode, Entity, Period, Standard ('LOCAL_GAAP' or 'IFRS') and
-    Amount; they are summed per key and standard before the join, so several adjustments
-    never multiply balance rows. A missing adjustment counts 0.
+    Ledger rows and adjustments (one per AdjustmentId) are stacked and summed together, so
+    neither multiplies the other and a key needs only one of them. Sums without values are 0.
     """
-    keys = ["AccountCode", "Entity", "Period"]
-    adj = adjustments.groupBy(*keys).pivot("Standard", list(STANDARDS)).agg(F.sum("Amount"))
-    df = monthly.select(*keys, "Amount").join(adj, keys, "left")
-    local = (F.col("Amount") + F.coalesce(F.col("LOCAL_GAAP"), F.lit(0))).cast("decimal(28,4)")
-    ifrs = (F.col("Amount") + F.coalesce(F.col("IFRS"), F.lit(0))).cast("decimal(28,4)")
-    return df.select(
-        *keys, "Amount", local.alias("LocalGAAP"), ifrs.alias("IFRS"), (ifrs - local).cast("decimal(28,4)").alias("Difference")
+    ledger = balances.where("SCENARIO = 'ACTUAL'").select(
+        F.col("ACCOUNT").alias("AccountCode"), F.col("ENTITY").alias("Entity"),
+        year_period_date("YEAR", "PERIOD").alias("Period"), F.lit("LEDGER").alias("Standard"), F.col("VALUE").alias("Amount"),
     )
-
-
-# Ageing buckets of overdue receivables: (label, first day overdue, last day overdue).
-AGEING_BUCKETS = (("Overdue1to30", 1, 30), ("Overdue31to60", 31, 60), ("Overdue61to90", 61, 90), ("OverdueOver90", 91, None))
+    once = adjustments.dropDuplicates(["AdjustmentId"]).where(F.col("Standard").isin("LOCAL_GAAP", "IFRS"))
+    rows = ledger.unionByName(once.select(F.col("Account").alias("AccountCode"), "Entity", "Period", "Standard", "Amount"))
+    parts = {"Ledger": "LEDGER", "LocalAdjustments": "LOCAL_GAAP", "IFRSAdjustments": "IFRS"}
+    sums = rows.where(F.col("AccountCode").rlike("^(REV|COGS|EXP|OTH)")).groupBy("AccountCode", "Entity", "Period").agg(
+        *[_total(F.when(F.col("Standard") == kind, F.col("Amount"))).alias(name) for name, kind in parts.items()]
+    )
+    views = {
+        "LocalGAAP": F.col("Ledger") + F.col("LocalAdjustments"),
+        "IFRS": F.col("Ledger") + F.col("IFRSAdjustments"),
+        "Difference": F.col("IFRSAdjustments") - F.col("LocalAdjustments"),
+    }
+    return sums.select("*", *[c.cast("decimal(28,4)").alias(name) for name, c in views.items()])
 
 
 def credit_exposure(receivables: DataFrame, as_of) -> DataFrame:
-    """Open receivables per customer, not yet due and aged by days overdue at ``as_of``.
+    """Open receivables per customer and currency, aged by days overdue at ``as_of``.
 
-    ``receivables`` holds Customer, DueDate and OpenAmount (one row per open item).
+    An InvoiceId counts once; credit notes lower the sums, settled invoices are left out.
     """
-    overdue = F.datediff(F.lit(as_of), F.col("DueDate"))
-
-    def bucket(lo: int, hi: int | None) -> Column:
-        cond = overdue >= lo if hi is None else overdue.between(lo, hi)
-        return F.coalesce(F.sum(F.when(cond, F.col("OpenAmount"))), F.lit(0)).cast("decimal(28,4)")
-
-    return receivables.groupBy("Customer").agg(
-        F.coalesce(F.sum("OpenAmount"), F.lit(0)).cast("decimal(28,4)").alias("OpenAmount"),
-        F.coalesce(F.sum(F.when(overdue <= 0, F.col("OpenAmount"))), F.lit(0)).cast("decimal(28,4)").alias("NotDue"),
-        *[bucket(lo, hi).alias(name) for name, lo, hi in AGEING_BUCKETS],
+    open_items = receivables.dropDuplicates(["InvoiceId"]).where("OpenAmount <> 0")
+    age = F.datediff(F.lit(as_of), F.col("DueDate"))
+    ages = {"NotDue": age <= 0, "Days1To30": age.between(1, 30), "Days31To60": age.between(31, 60),
+            "Days61To90": age.between(61, 90), "Over90": age > 90, "NoDueDate": age.isNull()}
+    return open_items.groupBy("Customer", "Currency").agg(
+        *[_total(F.when(c, F.col("OpenAmount"))).alias(name) for name, c in ages.items()],
+        _total(F.when(age > 0, F.col("OpenAmount"))).alias("Overdue"),
+        _total(F.col("OpenAmount")).alias("Open"),
     )

@@ -120,6 +120,14 @@ ACCOUNTS = _schema(("ACCOUNT_ID", S), ("DESCRIPTION", S), ("ACCOUNT_TYPE", S), (
 
 FX_RATES = _schema(("Currency", S), ("ValidFrom", DateType()), ("RateToUSD", DecimalType(18, 6)))
 
+ADJUSTMENTS = _schema(
+    ("AdjustmentId", LongType()), ("Account", S), ("Entity", S), ("Period", DateType()), ("Standard", S), ("Amount", DecimalType(18, 4))
+)
+
+RECEIVABLES = _schema(
+    ("InvoiceId", LongType()), ("Customer", S), ("DueDate", DateType()), ("OpenAmount", DecimalType(18, 4)), ("Currency", S)
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "ekko": EKKO,
     "ekpo": EKPO,
@@ -133,4 +141,6 @@ RAW_TABLES: dict[str, StructType] = {
     "balances": BALANCES,
     "accounts": ACCOUNTS,
     "fx_rates": FX_RATES,
+    "adjustments": ADJUSTMENTS,
+    "receivables": RECEIVABLES,
 }

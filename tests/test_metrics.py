@@ -111,26 +111,31 @@ def test_fill_rate_and_term_days(spark):
 
 
 def test_gaap_ifrs_bridge_sums_adjustments(spark):
+    # Balances and adjustments are made up for the test.
+    balances = spark.createDataFrame(
+        [("REV1", "2024", "01", "E", "ACTUAL", D(600)), ("REV1", "2024", "01", "E", "ACTUAL", D(400)), ("REV1", "2024", "01", "E", "BUDGET", D(7)),
+         ("EXP1", "2024", "01", "E", "ACTUAL", None), ("CASH1", "2024", "01", "E", "ACTUAL", D(9))],
+        "ACCOUNT string, YEAR string, PERIOD string, ENTITY string, SCENARIO string, VALUE decimal(18,4)",
+    )
     p = dt.date(2024, 1, 1)
-    monthly = _m(spark, [("REV1", "E", p, D(100), "BRL"), ("EXP1", "E", p, D(40), "BRL")])
-    # Adjustments are made up for the test.
-    adj = spark.createDataFrame(
-        [("REV1", "E", p, "IFRS", D(5)), ("REV1", "E", p, "IFRS", D(2)), ("REV1", "E", p, "LOCAL_GAAP", D(-1))],
-        "AccountCode string, Entity string, Period date, Standard string, Amount decimal(18,4)",
+    adjustments = spark.createDataFrame(
+        [(1, "REV1", "E", p, "IFRS", D(-800)), (1, "REV1", "E", p, "IFRS", D(-800)), (2, "REV1", "E", p, "LOCAL_GAAP", D(50)),
+         (3, "OTH1", "E", p, "IFRS", D(5)), (4, "OTH2", "E", p, "ifrs", D(5))],
+        "AdjustmentId bigint, Account string, Entity string, Period date, Standard string, Amount decimal(18,4)",
     )
-    got = {r.AccountCode: (r.LocalGAAP, r.IFRS, r.Difference) for r in fin.gaap_ifrs_bridge(monthly, adj).collect()}
-    assert got == {"REV1": (D(99), D(107), D(8)), "EXP1": (D(40), D(40), D(0))}
+    got = {r.AccountCode: tuple(r)[3:] for r in fin.gaap_ifrs_bridge(balances, adjustments).collect()}
+    assert got == {"REV1": (1000, 50, -800, 1050, 200, -850), "EXP1": (0,) * 6, "OTH1": (0, 0, 5, 0, 5, 5)}
 
 
 def test_credit_exposure_buckets(spark):
     # Receivables are made up for the test.
-    rows = [("C1", dt.date(2025, 3, 1), D(10)), ("C1", dt.date(2025, 2, 19), D(20)),
-            ("C1", dt.date(2025, 1, 1), D(30)), ("C1", dt.date(2024, 1, 1), D(40)), ("C2", None, D(5))]
-    rec = spark.createDataFrame(rows, "Customer string, DueDate date, OpenAmount decimal(18,4)")
-    got = {r.Customer: r for r in fin.credit_exposure(rec, dt.date(2025, 2, 20)).collect()}
-    c1 = got["C1"]
-    assert (c1.OpenAmount, c1.NotDue, c1.Overdue1to30, c1.Overdue31to60, c1.OverdueOver90) == (D(100), D(10), D(20), D(30), D(40))
-    assert got["C2"].OpenAmount == D(5) and got["C2"].NotDue == D(0)
+    day = dt.date
+    rows = [(1, "C1", day(2025, 6, 30), D(10), "EUR"), (2, "C1", day(2025, 5, 31), D(20), "EUR"), (2, "C1", day(2025, 5, 31), D(20), "EUR"),
+            (3, "C1", day(2025, 5, 30), D(-5), "EUR"), (4, "C1", day(2025, 4, 1), D(30), "EUR"), (5, "C1", day(2025, 3, 31), D(40), "EUR"),
+            (6, "C1", None, D(1), "EUR"), (7, "C1", None, D(2), "USD"), (8, "C2", None, D(0), "EUR"), (9, "C2", None, None, "EUR")]
+    rec = spark.createDataFrame(rows, "InvoiceId bigint, Customer string, DueDate date, OpenAmount decimal(18,4), Currency string")
+    got = {(r.Customer, r.Currency): tuple(r)[2:] for r in fin.credit_exposure(rec, day(2025, 6, 30)).collect()}
+    assert got == {("C1", "EUR"): (10, 20, -5, 30, 40, 1, 85, 96), ("C1", "USD"): (0, 0, 0, 0, 0, 2, 0, 2)}
 
 
 def test_documented_profitability_bands(spark):
