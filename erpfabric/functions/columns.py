@@ -14,12 +14,6 @@ def text_date(col: Column | str, fmt: str) -> Column:
     return F.try_to_date(c, fmt)
 
 
-def month_start(col: Column | str) -> Column:
-    """First day of the month of a date."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(c, "month")
-
-
 def year_period_date(year: Column | str, period: Column | str) -> Column:
     """First day of month from the ledger's separate YEAR and PERIOD texts; invalid gives null."""
     y = F.col(year) if isinstance(year, str) else year
@@ -47,12 +41,3 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def pct(num: Column, den: Column) -> Column:
     return safe_ratio(num, den) * F.lit(100.0)
-
-
-def sum_or_zero(col: Column) -> Column:
-    """Sum that is 0 rather than null when every value is null or there are no rows."""
-    return F.coalesce(F.sum(col), F.lit(0).cast("decimal(1,0)"))
-
-
-def nan_to_null(col: Column) -> Column:
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col)

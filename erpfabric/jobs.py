@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpfabric.operators.changes import apply_changes, change_feed
+from erpfabric.operators.changes import apply_changes
 from erpfabric.operators.quality import (
     PROCUREMENT_RULES,
     integrity_checks,
@@ -255,6 +255,12 @@ def credit_exposure(spark: SparkSession, root: str) -> DataFrame:
     return fin.credit_exposure(Landing(spark, root).receivables, dt.date(2025, 6, 30))
 
 
+def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected customer receipts and supplier payments per month and currency."""
+    t = Landing(spark, root)
+    return fin.cash_forecast(t.receivables, t.po_history, t.ekko, dt.date(2025, 6, 30))
+
+
 def liquidity_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Current assets over current liabilities per entity and month."""
     t = Landing(spark, root)
@@ -384,6 +390,11 @@ def reorder_point(spark: SparkSession, root: str) -> DataFrame:
     return mg.reorder_point(extract_jde(spark, root), extract_sap(spark, root))
 
 
+def inventory_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock on hand per item, and whether it is below its reorder point."""
+    return mg.inventory_coverage(Landing(spark, root).stock_levels, reorder_point(spark, root))
+
+
 def product_lifecycle_stage(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycle stage per sold item from the last three full months against the three before."""
     return mg.product_lifecycle_stage(extract_jde(spark, root))
@@ -461,7 +472,8 @@ def vat_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_time_deviation(spark: SparkSession, root: str) -> DataFrame:
     """Population stddev of days to delivery over the SAP procurement mart."""
-    return sup.lead_time_deviation(proc.procurement_mart(extract_sap(spark, root), AS_OF))
+    items = proc.aggregate_purchase_lines(extract_sap(spark, root).dropDuplicates())
+    return sup.lead_time_deviation(proc.price_and_schedule(items, AS_OF))
 
 
 def service_level(spark: SparkSession, root: str) -> DataFrame:
@@ -480,6 +492,11 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return sup.supplier_scorecard(_written_purchase_lines(spark, root), t.po_history, t.vendor_master)
 
 
+def group_supplier_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Group-wide spend per supplier, vendors of all purchasing systems taken together."""
+    return sup.group_supplier_spend(standardize_purchase_lines(spark, root), Landing(spark, root).vendor_master)
+
+
 def spend_pivot_report(spark: SparkSession, root: str) -> DataFrame:
     """Purchase spend per source and order quarter, 2024 Q1 to 2025 Q2."""
     return sup.spend_pivot_report(standardize_purchase_lines(spark, root))
@@ -544,29 +561,20 @@ def feed_daily_order_value_stream(spark: SparkSession, root: str) -> DataFrame:
 CHANGE_LOG_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _old_and_new(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    events = Landing(spark, root).po_feed
-    old = feed.current_lines(events.where(F.col("ingest_time") < F.lit(CHANGE_LOG_CUTOFF)))
-    new = feed.current_lines(events)
-    return old, new
-
-
 def feed_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Lines inserted, updated and deleted between the state before 2025 and the latest."""
-    old, new = _old_and_new(spark, root)
-    return change_feed(old, new, list(feed.LINE_KEY))
+    return feed.line_changes(Landing(spark, root).po_feed, CHANGE_LOG_CUTOFF)
 
 
 def apply_line_changes(spark: SparkSession, root: str) -> DataFrame:
     """Applies the change log to the stored old version, writing a new table version."""
-    old, new = _old_and_new(spark, root)
+    events = Landing(spark, root).po_feed
     keys = list(feed.LINE_KEY)
+    old = feed.current_lines(events.where(F.col("ingest_time") < F.lit(CHANGE_LOG_CUTOFF)))
     base = run_dir(spark, "apply_line_changes")
-    old_path = write_version(old.select(*keys, "Payload"), base, 1)
-    stored = spark.read.parquet(old_path)
-    changes = change_feed(stored, new, keys)
-    new_path = write_version(apply_changes(stored, changes, keys), base, 2)
-    return spark.read.parquet(new_path)
+    stored = spark.read.parquet(write_version(old.select(*keys, "Payload"), base, 1))
+    changes = materialize(feed.line_changes(events, CHANGE_LOG_CUTOFF))
+    return spark.read.parquet(write_version(apply_changes(stored, changes, keys), base, 2))
 
 
 # ---------------------------------------------------------------- nightly run

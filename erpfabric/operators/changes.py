@@ -8,10 +8,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def change_type(in_old: Column, in_new: Column, same: Column) -> Column:
+    """'insert', 'delete' or 'update'; null for a key that is in neither version or unchanged."""
+    return F.when(in_new & ~in_old, F.lit("insert")).when(in_old & ~in_new, F.lit("delete")).when(
+        in_old & in_new & ~same, F.lit("update")
+    )
+
+
 def change_feed(old: DataFrame, new: DataFrame, keys: list[str], value: str = "Payload") -> DataFrame:
     """Rows inserted, deleted and updated from ``old`` to ``new``.
 
@@ -22,11 +29,8 @@ def change_feed(old: DataFrame, new: DataFrame, keys: list[str], value: str = "P
     n = new.select(*keys, F.col(value).alias("_new"), F.lit(True).alias("_in_new"))
     cond = reduce(lambda a, b: a & b, [F.col(f"_o_{k}") == F.col(k) for k in keys])
     j = n.join(o, cond, "full_outer")
-    change = (
-        F.when(F.col("_in_old").isNull(), F.lit("insert"))
-        .when(F.col("_in_new").isNull(), F.lit("delete"))
-        .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("update"))
-    )
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    change = change_type(F.col("_in_old").isNotNull(), F.col("_in_new").isNotNull(), same)
     return j.select(
         *[F.coalesce(F.col(k), F.col(f"_o_{k}")).alias(k) for k in keys],
         change.alias("ChangeType"),

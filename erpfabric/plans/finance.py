@@ -387,3 +387,39 @@ def credit_exposure(receivables: DataFrame, as_of) -> DataFrame:
         _total(F.when(age > 0, F.col("OpenAmount"))).alias("Overdue"),
         _total(F.col("OpenAmount")).alias("Open"),
     )
+
+
+def cash_forecast(receivables: DataFrame, history: DataFrame, headers: DataFrame, as_of) -> DataFrame:
+    """Expected receipts from customers and payments to suppliers per month and currency.
+
+    Open customer invoices come in on their due date. Supplier invoices unpaid at ``as_of``
+    go out on their payment date or, without one, as many days after posting as invoices of
+    their source took on average. What is overdue or has no date is expected at ``as_of``.
+    Only SAP orders (``headers``) tell a supplier invoice's currency; the others form a group
+    with a null currency. Repeated copies of an invoice count once.
+    """
+    today, nothing = F.lit(as_of), F.lit(None).cast("decimal(18,4)")
+    month = F.trunc(F.greatest(F.coalesce("_date", today), today), "month").alias("Month")
+    incoming = (
+        receivables.dropDuplicates(["InvoiceId"])
+        .where(F.col("OpenAmount").isNotNull())
+        .withColumn("_date", F.col("DueDate"))
+        .select(month, "Currency", F.col("OpenAmount").alias("_in"), nothing.alias("_out"))
+    )
+    invoices = history.where(F.col("DocType") == "IR").dropDuplicates(["DocId"])
+    took = F.datediff("PaymentDate", "PostingDate")
+    delays = invoices.groupBy("Source").agg(F.floor(F.avg(took)).cast("int").alias("_delay"))
+    currencies = headers.dropDuplicates(["EBELN"]).select(
+        F.lit("SAP").alias("Source"), F.col("EBELN").alias("PurchaseOrder"), F.col("WAERS").alias("Currency")
+    )
+    outgoing = (
+        invoices.where(F.col("PaymentDate").isNull() | (F.col("PaymentDate") > today))
+        .join(delays, "Source", "left")
+        .join(currencies, ["Source", "PurchaseOrder"], "left")
+        .withColumn("_date", F.coalesce("PaymentDate", F.date_add("PostingDate", F.col("_delay"))))
+        .select(month, "Currency", nothing.alias("_in"), F.col("Amount").alias("_out"))
+    )
+    sums = incoming.unionByName(outgoing).groupBy("Month", "Currency").agg(
+        _total(F.col("_in")).alias("Inflow"), _total(F.col("_out")).alias("Outflow")
+    )
+    return sums.withColumn("Net", (F.col("Inflow") - F.col("Outflow")).cast("decimal(28,4)"))

@@ -248,6 +248,28 @@ def reorder_point(
     )
 
 
+def inventory_coverage(stock: DataFrame, reorder: DataFrame) -> DataFrame:
+    """Days that the latest known stock of each item lasts at its mean daily demand.
+
+    ``reorder`` is the result of :func:`reorder_point`. Items found in only one of the two
+    inputs are kept: without sales an item has a demand of 0 and no days, without a known
+    stock neither days nor a flag. Stock equal to the reorder point is not below it.
+    """
+    known = F.when(F.col("OnHand").isNotNull(), F.struct("Period", "OnHand"))
+    latest = stock.where(F.col("Item").isNotNull()).groupBy("Item").agg(F.max(known).alias("_last"))
+    df = latest.join(reorder, latest["Item"] == reorder["ItemNumber"], "full_outer")
+    on_hand, demand = F.col("_last.OnHand"), F.coalesce(F.col("DailyDemand"), F.lit(0.0))
+    return df.select(
+        F.coalesce("Item", "ItemNumber").alias("Item"),
+        F.col("_last.Period").alias("StockPeriod"),
+        on_hand.alias("OnHand"),
+        demand.alias("DailyDemand"),
+        safe_ratio(on_hand, demand).alias("CoverageDays"),
+        "ReorderPoint",
+        (on_hand.cast("double") < F.col("ReorderPoint")).alias("BelowReorderPoint"),
+    )
+
+
 def product_lifecycle_stage(sales: DataFrame, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """Lifecycle stage from the last three full months before ``as_of`` against the three
     before them; first matching rule wins: Introduction, Growth, Decline, else Maturity."""

@@ -10,10 +10,13 @@ map-side, so a hot vendor or item does not land in one task unreduced.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from erpfabric.functions.columns import pct, safe_ratio
 from erpfabric.operators.reports import kpi_rollup, pivot_report
@@ -275,8 +278,8 @@ def deliveries(lines: DataFrame, history: DataFrame) -> DataFrame:
 def service_level(lines: DataFrame, history: DataFrame) -> DataFrame:
     """1 - late deliveries / deliveries per source; a receipt on the due date is on time."""
     out = deliveries(lines, history).groupBy("Source").agg(
-        F.countDistinct("DocId").cast("bigint").alias("Deliveries"),
-        F.countDistinct(F.when(F.col("Late"), F.col("DocId"))).cast("bigint").alias("LateDeliveries"),
+        F.count("DocId").cast("bigint").alias("Deliveries"),
+        F.count_if("Late").cast("bigint").alias("LateDeliveries"),
     )
     return out.withColumn("ServiceLevel", F.lit(1.0) - safe_ratio(F.col("LateDeliveries"), F.col("Deliveries")))
 
@@ -299,8 +302,8 @@ def supplier_risk_score(lines: DataFrame, history: DataFrame, weights=RISK_WEIGH
     is_delivery = dated & F.col("DueDate").isNotNull()
     lead = F.when(dated, F.datediff("PostingDate", "OrderDate").cast("double"))
     per = gr.groupBy("Source", "Vendor").agg(
-        F.countDistinct(F.when(is_delivery, F.col("DocId"))).alias("_del"),
-        F.countDistinct(F.when(is_delivery & (F.col("PostingDate") > F.col("DueDate")), F.col("DocId"))).alias("_late"),
+        F.count_if(is_delivery).alias("_del"),
+        F.count_if(is_delivery & (F.col("PostingDate") > F.col("DueDate"))).alias("_late"),
         F.var_pop(lead).alias("LeadVariance"),
         F.sum("RejectedQty").alias("_rej"),
         F.sum("Qty").alias("_qty"),
@@ -312,8 +315,8 @@ def supplier_risk_score(lines: DataFrame, history: DataFrame, weights=RISK_WEIGH
             "_one": F.lit(1),
         }
     )
-    # One row of extremes over all vendors (grouped on a constant, so at most one row),
-    # attached by a broadcast join on that constant.
+    # One row of extremes over all vendors. The constant key is folded away, so Spark runs a
+    # nested-loop join with that single row.
     extremes = per.groupBy("_one").agg(F.min("LeadVariance").alias("_lo"), F.max("LeadVariance").alias("_hi"))
     per = per.join(F.broadcast(extremes), "_one", "left")
     scaled = F.when(
@@ -363,6 +366,49 @@ def supplier_scorecard(lines: DataFrame, history: DataFrame, vendors: DataFrame)
     )
 
 
+@F.pandas_udf(StringType())
+def supplier_key(names: pd.Series) -> pd.Series:
+    """Letters and decimal digits of a text in lower case, accents removed."""
+    return names.map(
+        lambda s: None if s is None else "".join(
+            c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c)[0] == "L" or c.isdecimal()
+        ).lower()
+    )
+
+
+def group_supplier_spend(lines: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Spend per supplier over all purchasing systems, whose vendors are matched by search key.
+
+    ``UnblockedSpend`` against ``BlockedVendors`` shows suppliers blocked in one system and
+    used in another. Lines without an entry in the vendor master form one row with a null key.
+    """
+    orders = (
+        spend(lines)
+        .groupBy("Source", F.col("Vendor").alias("VendorId"), "PurchaseOrder")
+        .agg(F.sum("Spend").cast("decimal(38,8)").alias("_spend"))
+    )
+    master = vendors.dropDuplicates(["Source", "VendorId"]).select(
+        "Source", "VendorId", "VendorName", "Blocked", supplier_key("SortKey").alias("SupplierKey")
+    )
+    named = master.groupBy("SupplierKey").agg(
+        F.min("VendorName").alias("SupplierName"),
+        F.count(F.lit(1)).alias("Vendors"),
+        F.countDistinct("Source").alias("Sources"),
+        F.count_if("Blocked").alias("BlockedVendors"),
+    )
+    matched = orders.join(master.select("Source", "VendorId", "Blocked", "SupplierKey"), ["Source", "VendorId"], "left")
+    free = F.when(~F.coalesce("Blocked", F.lit(False)), F.col("_spend"))
+    spent = matched.groupBy(F.col("SupplierKey").alias("_key")).agg(
+        F.countDistinct("Source", "PurchaseOrder").alias("Orders"),
+        F.sum("_spend").alias("Spend"),
+        F.sum(free).alias("UnblockedSpend"),
+    )
+    df = named.join(spent, F.col("SupplierKey") == F.col("_key"), "full_outer")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("Vendors", "Sources", "BlockedVendors", "Orders")]
+    sums = [F.coalesce(c, F.lit(0)).cast("decimal(38,8)").alias(c) for c in ("Spend", "UnblockedSpend")]
+    return df.select("SupplierKey", "SupplierName", *counts, *sums)
+
+
 def spend_pivot_report(lines: DataFrame, quarters=SPEND_QUARTERS) -> DataFrame:
     """Spend per source (rows) and order quarter (columns), with a Total of the quarters."""
     label = None

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from erpfabric.functions.columns import text_date
+from erpfabric.operators.changes import change_type
 
 _S = StringType()
 _L = LongType()
@@ -211,6 +212,22 @@ def current_lines(events: DataFrame) -> DataFrame:
     )
 
 
+def line_changes(events: DataFrame, since) -> DataFrame:
+    """Purchase lines inserted, updated and deleted by the events ingested from ``since`` on.
+
+    One grouped pass finds each line's state before ``since`` and its latest one. Columns:
+    the line key, ChangeType and the latest Payload (null for deletes).
+    """
+    state, rank = F.struct("op", "payload"), F.struct("event_time", "event_id")
+    before = F.when(F.col("ingest_time") < F.lit(since), rank)
+    both = parse_feed(events).where("well_formed").groupBy(*LINE_KEY).agg(
+        F.max_by(state, before).alias("_old"), F.max_by(state, rank).alias("_new")
+    )
+    old, new = (F.when(F.col(f"{c}.op") != F.lit("D"), F.col(f"{c}.payload")) for c in ("_old", "_new"))
+    change = change_type(old.isNotNull(), new.isNotNull(), old.eqNullSafe(new))
+    return both.select(*LINE_KEY, change.alias("ChangeType"), new.alias("Payload")).where("ChangeType is not null")
+
+
 def _lines_of(current: DataFrame, src: FeedSource) -> DataFrame:
     """Current lines of one source with their payload parsed by that source's schema."""
     return current.where(F.col("source") == F.lit(src.name)).withColumn(

@@ -11,7 +11,7 @@ import pandas as pd
 
 RAW = (
     "ekko", "ekpo", "eket", "po_feed", "po_history", "vendor_master", "f4105", "f4211",
-    "stock_levels", "balances", "accounts", "fx_rates",
+    "stock_levels", "receivables", "adjustments", "balances", "accounts", "fx_rates",
 )
 
 
