@@ -481,6 +481,12 @@ def service_level(spark: SparkSession, root: str) -> DataFrame:
     return sup.service_level(standardize_purchase_lines(spark, root), Landing(spark, root).po_history)
 
 
+def procurement_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Service level and lead-time deviation under every filter of the procurement report."""
+    t = Landing(spark, root)
+    return sup.procurement_kpi_cube(_written_purchase_lines(spark, root), t.po_history, t.vendor_master, AS_OF)
+
+
 def supplier_risk_score(spark: SparkSession, root: str) -> DataFrame:
     """Weighted supplier risk per source and vendor."""
     return sup.supplier_risk_score(_written_purchase_lines(spark, root), Landing(spark, root).po_history)

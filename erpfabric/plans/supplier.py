@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from erpfabric.functions.columns import pct, safe_ratio
+from erpfabric.functions.columns import days_until, pct, safe_ratio
 from erpfabric.operators.reports import kpi_rollup, pivot_report
 
 ITEM_KEY = ["Source", "PurchaseOrder", "Item"]
@@ -284,6 +284,44 @@ def service_level(lines: DataFrame, history: DataFrame) -> DataFrame:
     return out.withColumn("ServiceLevel", F.lit(1.0) - safe_ratio(F.col("LateDeliveries"), F.col("Deliveries")))
 
 
+def procurement_kpi_cube(lines: DataFrame, history: DataFrame, vendors: DataFrame, as_of) -> DataFrame:
+    """Service level and lead-time deviation by source, vendor category and due month, for
+    every combination of these three.
+
+    ``GroupedBy`` names the columns a row is grouped by, which tells a group of nulls apart
+    from a subtotal. An item bought from several vendors takes the smallest of their
+    categories. ``lines`` are read twice, so they should be a written table.
+    """
+    categories = vendors.groupBy("Source", F.col("VendorId").alias("Vendor")).agg(F.min("Category").alias("_category"))
+    items = (
+        lines.where(F.col("Item").isNotNull())
+        .groupBy(*ITEM_KEY, "Vendor")
+        .agg(F.max("DeliveryDate").alias("DeliveryDate"))
+        .join(categories, ["Source", "Vendor"], "left")
+        .groupBy(*ITEM_KEY)
+        .agg(F.max("DeliveryDate").alias("DeliveryDate"), F.min("_category").alias("VendorCategory"))
+    )
+    delivered = deliveries(lines, history).groupBy(*ITEM_KEY).agg(
+        F.count("DocId").alias("_deliveries"), F.count_if("Late").alias("_late")
+    )
+    dims = ["Source", "VendorCategory", "DueMonth"]
+    measured = items.join(delivered, ITEM_KEY, "left").select(
+        "Source", "VendorCategory", F.trunc("DeliveryDate", "month").alias("DueMonth"), "_deliveries", "_late",
+        days_until("DeliveryDate", as_of).cast("double").alias("_days"),
+    )
+    cube = measured.cube(*dims).agg(
+        F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims]).alias("GroupedBy"),
+        F.count(F.lit(1)).alias("Items"),
+        F.coalesce(F.sum("_deliveries"), F.lit(0)).alias("Deliveries"),
+        F.coalesce(F.sum("_late"), F.lit(0)).alias("LateDeliveries"),
+        F.stddev_pop("_days").alias("LeadTimeDeviation"),
+    )
+    level = F.lit(1.0) - safe_ratio(F.col("LateDeliveries"), F.col("Deliveries"))
+    return cube.select(
+        "GroupedBy", *dims, "Items", "Deliveries", "LateDeliveries", level.alias("ServiceLevel"), "LeadTimeDeviation"
+    )
+
+
 def order_vendors(lines: DataFrame) -> DataFrame:
     """The vendor of each (Source, PurchaseOrder): its non-null Vendor on the lines."""
     return lines.where(F.col("Vendor").isNotNull()).groupBy(*ORDER_KEY).agg(F.max("Vendor").alias("Vendor"))

@@ -1,4 +1,4 @@
-"""Worked examples of stock coverage, the cash forecast and group-wide supplier spend."""
+"""Worked examples of stock coverage, the cash forecast, group-wide spend and the KPI cube."""
 
 from __future__ import annotations
 
@@ -81,3 +81,21 @@ def test_group_spend_joins_vendors_of_all_systems(spark):
     out = sup.group_supplier_spend(frame, _rows(spark, VENDOR_MASTER, master))
     assert {tuple(r) for r in out.collect()} == {
         ("rega", "Rega", 2, 2, 1, 2, D(50), D(30)), (None, None, 0, 0, 0, 2, D(90), D(90))}
+
+
+def test_kpi_cube_tells_null_groups_from_subtotals(spark):
+    day, given = dt.date, dt.datetime(2025, 2, 20, 12)
+    schema = ", ".join(f"{c} {t}" for c, t in CANONICAL_LINE)
+    rows = [("P1", "a", "1", day(2025, 3, 1)), ("P1", "a", "2", day(2025, 3, 5)), ("P2", "b", None, None)]
+    lines = spark.createDataFrame(
+        [tuple({"Source": "SAP", "PurchaseOrder": p, "Item": i, "Vendor": v, "DeliveryDate": d}.get(c) for c, _ in CANONICAL_LINE)
+         for p, i, v, d in rows], schema)
+    receipt = {"Source": "SAP", "PurchaseOrder": "P1", "Item": "a", "DocType": "GR"}
+    history = [receipt | {"DocId": 1, "PostingDate": day(2025, 3, 5)}, receipt | {"DocId": 2, "PostingDate": day(2025, 3, 6)},
+               receipt | {"DocId": 2, "PostingDate": day(2025, 3, 6)}, receipt | {"DocId": 3}]
+    master = [{"Source": "SAP", "VendorId": "1", "Category": "Steel"}, {"Source": "SAP", "VendorId": "2", "Category": "Paper"}]
+    out = sup.procurement_kpi_cube(lines, _rows(spark, PO_HISTORY, history), _rows(spark, VENDOR_MASTER, master), given)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in out.collect()}
+    assert len(got) == 14 and got["", None, None, None] == (2, 2, 1, 0.5, 0.0)
+    assert got["VendorCategory", None, "Paper", None] == (1, 2, 1, 0.5, 0.0)
+    assert got["VendorCategory", None, None, None] == (1, 0, 0, None, None)
