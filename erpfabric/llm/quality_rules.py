@@ -2,12 +2,15 @@
 
 Every document is measured (``MEASURES``) and a few shares follow from the measures
 (``RULES``); a document goes when a share is over its cutoff. Cutoffs are chosen per stratum
-(a language, say) on labelled documents. For each rule and each cutoff on a grid, the good
-documents over the cutoff are counted, and the exact binomial (Clopper-Pearson) bound tells
-whether the true rate of false rejections can be above the limit. A cutoff is only eligible
-if it can't, at a confidence that is shared out among all cutoffs of all rules and strata
-(Bonferroni), so that the guarantee holds for all of them at once. Of the eligible cutoffs
-the one that rejects most bad documents for the good ones lost is taken.
+(a language, say) on labelled documents. The cutoffs of all rules are tightened together, in
+one fixed order from lax to strict (``SEQUENCE``). After each step the good documents that
+any rule rejects are counted, and the exact binomial (Clopper-Pearson) bound tells whether
+the true rate of false rejections can be above the limit. The first step at which it can
+ends the sequence. As the order is fixed beforehand, every step may use the stratum's whole
+error level; only the strata share it out (Bonferroni).
+
+Laxer cutoffs than the last proven ones lose no more good documents, so each rule takes the
+one among them that rejects most bad documents for the good ones lost, or none.
 
 A stratum with too few labelled documents to prove anything gets no cutoff and keeps all.
 """
@@ -43,6 +46,12 @@ RULES = {
     "same_word_share": lambda: F.when(F.col("n_words") >= 50, 1 - _share("n_distinct_words", "n_words")).otherwise(F.lit(0.0)),
 }
 
+#: Places on the grid by which a rule's cutoffs are tried before the same ones of other rules:
+#: prose has few symbols, but its words and lines recur.
+AHEAD = {"symbol_share": 5}
+#: Rules and places on the grid in the order in which cutoffs are tightened.
+SEQUENCE = sorted(((rule, i) for rule in RULES for i in range(len(GRID))), key=lambda step: -step[1] - AHEAD.get(step[0], 0))
+
 
 def measure(text: bytes) -> tuple[int, ...]:
     """``MEASURES`` of a text; words stand between ASCII white space.
@@ -100,6 +109,10 @@ def at_most(rejected: int, n: int, rate: float) -> float:
     return float(np.exp(ways + k * math.log(rate) + (n - k) * math.log1p(-rate)).sum())
 
 
+def _cutoffs_below(share: Column) -> Column:
+    return F.size(F.filter(F.array(*[F.lit(g) for g in GRID]), lambda g: share > g))
+
+
 def fit_cutoffs(
     measured: DataFrame, good: str = "good", stratum: str = "lang", max_rate: float = 0.02, error: float = 0.05
 ) -> DataFrame:
@@ -107,32 +120,38 @@ def fit_cutoffs(
 
     ``measured`` has the measures of labelled documents and ``good`` (boolean; null rows are
     left out). With a confidence of 1 - ``error``, no stratum loses more than ``max_rate`` of
-    its good documents. A rule without an eligible cutoff is missing from the map.
+    its good documents that pass the base rules. A rule without a cutoff is missing from the map.
     """
-    shares = F.explode(F.create_map(*[x for k, c in RULES.items() for x in (F.lit(k), c())])).alias("rule", "share")
-    over = F.size(F.filter(F.array(*[F.lit(g) for g in GRID]), lambda g: F.col("share") > g)).alias("over")
     counts = materialize(
         measured.where(F.col(good).isNotNull())
         .where(~base_failed())
-        .select(F.col(quoted(stratum)).alias("stratum"), F.col(good).alias("good"), shares)
-        .groupBy("stratum", "good", "rule", over)
+        .select(F.col(quoted(stratum)).alias("stratum"), F.col(good).alias("good"), *[_cutoffs_below(c()).alias(k) for k, c in RULES.items()])
+        .groupBy("stratum", "good", *RULES)
         .count()
     )
-    tests = counts.select("stratum").distinct().count() * len(RULES) * len(GRID)
-    level, rate = error / max(1, tests), max_rate / len(RULES)
+    # Strata that could prove nothing even with the whole error level take no part of it.
+    sizes = counts.where("good").groupBy("stratum").agg(F.sum("count").alias("n"))
+    level = error / max(1, sizes.where(F.pow(F.lit(1 - max_rate), "n") <= error).count())
 
     def choose(group):
         import pandas as pd  # only these few tasks need it
 
-        cutoffs = {}
-        for rule, rows in group.groupby("rule"):
-            kept = [rows[rows.good == g] for g in (True, False)]
-            n = int(kept[0]["count"].sum())
-            best = 0
-            for i in range(len(GRID) - 1, -1, -1):
-                lost, caught = (int(x["count"][x.over > i].sum()) for x in kept)
-                if n and caught - lost > best and at_most(lost, n, rate) <= level:
-                    best, cutoffs[rule] = caught - lost, GRID[i]
+        good, count = group.good.to_numpy(dtype=bool), group["count"].to_numpy()
+        proven, rejected = {}, np.zeros(len(group), dtype=bool)
+        for rule, i in SEQUENCE:
+            rejected |= group[rule].to_numpy() > i
+            if at_most(int(count[good & rejected].sum()), int(count[good].sum()), max_rate) > level:
+                break
+            proven[rule] = i
+        cutoffs, gains, left = {}, np.where(good, -count, count), np.ones(len(group), dtype=bool)
+        for rule, strictest in proven.items():
+            places, best = group[rule].to_numpy(), 0
+            for i in range(len(GRID) - 1, strictest - 1, -1):
+                gain = int(gains[left & (places > i)].sum())
+                if gain > best:
+                    best, cutoffs[rule] = gain, GRID[i]
+            if rule in cutoffs:
+                left &= places <= GRID.index(cutoffs[rule])
         return pd.DataFrame({"stratum": group.stratum.iloc[:1], "cutoffs": [list(cutoffs.items())]})
 
     pairs = "stratum string, cutoffs array<struct<rule:string,cutoff:double>>"
@@ -144,7 +163,7 @@ def with_verdicts(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     """Adds ``base_failed`` and ``kept``: no base failure and no share over its cutoff.
 
     The cutoffs are broadcast if there are few strata and joined by stratum otherwise. A
-    document of an unknown or null stratum is judged by the base rules alone.
+    document of a stratum without cutoffs is judged by the base rules alone.
     """
     small = cutoffs.limit(STRATA_SHARED + 1).count() <= STRATA_SHARED
     named = cutoffs.select(F.col("stratum").alias("rule_stratum"), F.col("cutoffs").alias("rule_cutoffs"))

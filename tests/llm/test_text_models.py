@@ -27,6 +27,26 @@ def test_cutoffs_need_proof(spark):
     }
 
 
+def test_217_good_texts_are_proof_in_each_of_four_strata(spark):
+    """No good text has symbols, and a tenth of a bad one's characters are some."""
+    names = ["lang", "good", *quality_rules.MEASURES]
+    sizes = {"de": 217, "en": 217, "es": 217, "fr": 217, "it": 100}
+    rows = [(s, g, 100, 500, 0 if g else 55, 0, 0, 1, 90) for s, n in sizes.items() for g in [True] * n + [False] * 10]
+    found = {r.stratum: set(r.cutoffs) for r in quality_rules.fit_cutoffs(spark.createDataFrame(rows, names)).collect()}
+    assert found == {s: {"symbol_share"} if n == 217 else set() for s, n in sizes.items()}
+
+
+def test_all_rules_together_keep_the_limit(spark):
+    """Two rules each lose 1 % of the good texts, which is proof for one of them but not for both."""
+    names = ["lang", "good", *quality_rules.MEASURES]
+    symbols, same_words, plain = (100, 500, 200, 0, 0, 1, 90), (100, 500, 0, 0, 0, 1, 30), (100, 500, 0, 0, 0, 1, 90)
+    kinds = [(True, plain, 1960), (True, symbols, 20), (True, same_words, 20), (False, symbols, 100), (False, same_words, 100)]
+    frame = spark.createDataFrame([("en", g, *m) for g, m, n in kinds for _ in range(n)], names)
+    judged = quality_rules.with_verdicts(frame, quality_rules.fit_cutoffs(frame))
+    assert judged.where("good and not kept").count() == 20
+    assert judged.where("not good and not kept").count() == 100
+
+
 def test_measures_of_a_small_text():
     text = b"a b c d e f g h\n# x\na b c d e f g h\n\n# x\n \nlast"
     assert quality_rules.measure(text) == (21, 24, 2, 2, 20, 5, 11)
