@@ -10,12 +10,13 @@ longer words have a heap each.
 In such vocabularies no piece reaches over a word's start, so text is cut into words and
 single line breaks first and every distinct one is encoded once per Python worker.
 
-With ``check=True`` each distinct word is also given to the sentencepiece library in the
-same Arrow batch, and a difference stops the job.
+With ``check=True`` each distinct word, and in decoding the ids of each text, is also given to
+the sentencepiece library in the same Arrow batch, and a difference stops the job.
 """
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from array import array
@@ -36,9 +37,12 @@ SHORT = 32
 TOGETHER = 10_000
 #: An agenda's entry for a pair that doesn't merge.
 NONE = np.iinfo(np.int32).max
-NORMAL, UNKNOWN, BYTE = 1, 2, 6
+NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Symbols below zero: a place that a merge has emptied, and OUTSIDE - code point for unknown characters.
 GONE, OUTSIDE = -1, -2
+#: Puts one replacement character for each byte that is no valid UTF-8.
+EACH_BYTE = "erpfabric.each_byte"
+codecs.register_error(EACH_BYTE, lambda error: ("\ufffd" * (error.end - error.start), error.end))
 
 
 class Vocabulary:
@@ -284,7 +288,23 @@ def encode(
     return add_columns(df, [text], f"`{ids}` array<int>", start)
 
 
-def decode(df: DataFrame, ids: str = "ids", text: str = "text", model: str | None = None) -> DataFrame:
+def decode_texts(vocabulary: Vocabulary, ids: list[list[int]], check: bool = True) -> list[str]:
+    """The text of every list of ids."""
+    types, bytes_of = vocabulary.types, vocabulary.bytes_of.__getitem__
+    found = []
+    for some in ids:
+        joined = b"".join(map(bytes_of, some))
+        if next((types[i] for i in some if types[i] != CONTROL), None) == NORMAL:
+            joined = joined.removeprefix(b" ")
+        found.append(joined.decode(errors=EACH_BYTE))
+    if check and ids:
+        for some, own, other in zip(ids, found, vocabulary.library.decode(ids, num_threads=1), strict=True):
+            if own != other:
+                raise ValueError(f"ids that begin with {some[:50]} are decoded otherwise than by the library, as {own[:200]!r}")
+    return found
+
+
+def decode(df: DataFrame, ids: str = "ids", text: str = "text", model: str | None = None, check: bool = True) -> DataFrame:
     """Adds ``text``: what the ids stand for, without the leading space that encoding puts first.
 
     Byte pieces that are no valid UTF-8 become replacement characters; null ids give an
@@ -292,13 +312,12 @@ def decode(df: DataFrame, ids: str = "ids", text: str = "text", model: str | Non
     """
 
     def start():
-        bytes_of = _vocabulary(model).bytes_of.__getitem__
+        vocabulary = _vocabulary(model)
 
         def step(column):
             offsets = column.offsets.to_numpy() - column.offsets[0].as_py()
             values, offsets = column.flatten().to_pylist(), offsets.tolist()
-            joined = (b"".join(map(bytes_of, values[a:b])) for a, b in zip(offsets, offsets[1:], strict=False))
-            return [[x.removeprefix(b" ").decode(errors="replace") for x in joined]]
+            return [decode_texts(vocabulary, [values[a:b] for a, b in zip(offsets, offsets[1:], strict=False)], check)]
 
         return step
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from erpfabric.llm import sentencepiece_bpe, token_archive
@@ -32,6 +33,17 @@ def test_pieces_equal_the_library(spark, odd_docs, no_docs):
     assert sentencepiece_bpe.encode(no_docs).count() == 0
 
 
+def test_decoded_texts_are_held_against_the_library():
+    """Made-up ids: a cut character, a byte piece for a space, a control piece first."""
+    vocabulary = sentencepiece_bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word, byte = vocabulary.ids[sentencepiece_bpe.SPACE + "the"], vocabulary.byte_ids.tolist()
+    ids = [[word, byte[0xE2], byte[0x96]], [byte[0x20], word], [vocabulary.end_id, word], [], [word, word, vocabulary.end_id]]
+    assert sentencepiece_bpe.decode_texts(vocabulary, ids, check=False) == [vocabulary.library.decode(x) for x in ids]
+    vocabulary.bytes_of[word] = b" teh"
+    with pytest.raises(ValueError, match="otherwise than by the library"):
+        sentencepiece_bpe.decode_texts(vocabulary, ids)
+
+
 def test_table_round_trip():
     chance = np.random.default_rng(1)
     for n in (0, 1, 4095, 4096, 50_000):
