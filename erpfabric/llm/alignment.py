@@ -34,6 +34,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK_BYTES = 2 << 20
 WINDOWS_KEPT = 1_000_000
 SPACE = "▁"
+#: Added to the second vocabulary's ids where both stand in one tuple.
+SECOND = 1 << 31
 
 
 def byte_characters() -> dict[str, int]:
@@ -83,25 +85,9 @@ class Pieces:
         return [np.array(ids, dtype=np.uint32) for ids in self.library.encode(lines, num_threads=1)]
 
 
-def align_window(a: list[int], b: list[int], sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
-    """Groups of a window as text (``a1,a2|b1;a3|b2``), their number, and its linked pairs of ids."""
-    groups, links, i, j, end_a, end_b, begin = [], [], 0, 0, int(sizes_a[a[0]]), int(sizes_b[b[0]]), (0, 0)
-    while True:
-        links.append((a[i], b[j]))
-        before_a, before_b = end_a, end_b
-        if before_a <= before_b:
-            i += 1
-        if before_b <= before_a:
-            j += 1
-        if before_a == before_b:
-            groups.append(f"{','.join(map(str, a[begin[0] : i]))}|{','.join(map(str, b[begin[1] : j]))}")
-            begin = (i, j)
-            if i == len(a):
-                return ";".join(groups), len(groups), links
-        if before_a <= before_b:
-            end_a += int(sizes_a[a[i]])
-        if before_b <= before_a:
-            end_b += int(sizes_b[b[j]])
+def spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each begin on, as many as its count says, one run after the other."""
+    return np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def _flat(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +95,6 @@ def _flat(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, dtype=np.uint32), *lists]).astype(np.uint32), np.array([len(x) for x in lists], dtype=np.int64)
 
 
-def spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers from each begin on, as many as its count says, one run after the other."""
-    return np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-
-
 class Aligner:
     """Aligns blocks of texts and keeps the windows met so far."""
 
@@ -121,32 +102,46 @@ class Aligner:
         self.a, self.b = byte_level, pieces
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in v.bytes_of]) for v in (byte_level, pieces))
         self.marked_a, self.marked_b = (np.array([x[:1] == b" " for x in v.bytes_of]) for v in (byte_level, pieces))
+        # Each id as text, followed by the mark between tokens, sides, groups or windows.
+        self.texts_a, self.texts_b = (
+            np.array([[f"{i}{mark}" for i in range(len(v.bytes_of))] for mark in marks], dtype=object)
+            for v, marks in ((byte_level, ",|"), (pieces, ",;\n"))
+        )
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
+        self.known: dict[bytes, int] = {}
         self.groups: list[bytes] = []
-        self.n_groups: list[int] = []
-        self.links: list[np.ndarray] = []
-
-    def _learn(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, dtype=np.uint32).tolist() for ids in key)
-        text, n, links = align_window(a, b, self.sizes_a, self.sizes_b)
-        self.groups.append(text.encode())
-        self.n_groups.append(n)
-        self.links.append(np.array([x << 32 | y for x, y in links], dtype=np.int64))
-        self.known[key] = len(self.groups) - 1
-        return self.known[key]
+        self.n_groups, self.first_link, self.n_links, self.links = (np.empty(0, dtype=np.int64) for _ in range(4))
+
+    def _learn(self, keys: list[bytes]) -> None:
+        """Aligns distinct windows, all at a time as if they were one text."""
+        ids = np.frombuffer(b"".join(keys), dtype=np.uint32)
+        a, b = ids[ids < SECOND], ids[ids >= SECOND] - np.uint32(SECOND)
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        windows = ends_b[np.cumsum(ids >= SECOND)[np.cumsum([len(k) // 4 for k in keys]) - 1] - 1]
+        # Between two neighbouring ends, of whichever side, lies one pair of overlapping tokens.
+        ends = np.union1d(ends_a, ends_b)
+        links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
+        n_links = np.diff(np.searchsorted(ends, windows, side="right"), prepend=0)
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last_a, last_b = np.isin(ends_a, shared), np.isin(ends_b, shared).astype(np.int64)
+        last_b[np.searchsorted(ends_b, windows)] = 2
+        told = np.concatenate([self.texts_a[last_a.astype(np.int64), a], self.texts_b[last_b, b]])
+        order = np.argsort(np.concatenate([2 * np.searchsorted(shared, ends_a), 2 * np.searchsorted(shared, ends_b) + 1]), kind="stable")
+        self.known.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys)), strict=True))
+        self.groups += "".join(told[order].tolist()).encode().split(b"\n")[:-1]
+        self.n_groups = np.append(self.n_groups, np.diff(np.searchsorted(shared, windows, side="right"), prepend=0))
+        self.first_link = np.append(self.first_link, len(self.links) + np.cumsum(n_links) - n_links)
+        self.n_links, self.links = np.append(self.n_links, n_links), np.append(self.links, links)
 
     def encode(self, lines: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of both tokenizers; none where their bytes aren't those of the text."""
         told = [line.decode() for line in lines]
         a, b, none = self.a.encode(told), self.b.encode(told), np.empty(0, dtype=np.uint32)
         for i, line in enumerate(lines):
-            same = line and all(
-                b"".join(map(v.bytes_of.__getitem__, x[i].tolist())) == b" " + line for v, x in ((self.a, a), (self.b, b))
-            )
-            if not same:
+            spelled = b"".join(map(self.b.bytes_of.__getitem__, b[i].tolist()))
+            if not line or spelled != b" " + line or self.sizes_a[a[i]].sum() != len(spelled):
                 a[i] = b[i] = none
         return a, b
 
@@ -163,25 +158,28 @@ class Aligner:
         # A text's first token begins with the space before it, so texts are cut apart too.
         cut = self.marked_a[a[next_a % max(len(a), 1)]] & self.marked_b[b[next_b % max(len(b), 1)]] | (next_a == len(a))
         cuts_a, cuts_b = next_a[cut], next_b[cut]
-        bytes_a, bytes_b = a.tobytes(), b.tobytes()
-        get, windows, i, j = self.known.get, [], 0, 0
-        for k, m in zip((4 * cuts_a).tolist(), (4 * cuts_b).tolist(), strict=True):
-            key = (bytes_a[i:k], bytes_b[j:m])
-            found = get(key)
-            windows.append(self._learn(key) if found is None else found)
-            i, j = k, m
+        # Each window's ids of both tokenizers, side by side, are its key.
+        order = np.argsort(np.concatenate([np.searchsorted(cuts, np.arange(n), side="right") for cuts, n in ((cuts_a, len(a)), (cuts_b, len(b)))]), kind="stable")
+        joined = np.concatenate([a, b + np.uint32(SECOND)])[order].tobytes()
+        ends = (4 * (cuts_a + cuts_b)).tolist()
+        keys = [joined[i:k] for i, k in zip([0, *ends], ends, strict=False)]
+        windows = list(map(self.known.get, keys))
+        if None in windows:
+            self._learn([*{key for key, found in zip(keys, windows, strict=True) if found is None}])
+            windows = list(map(self.known.__getitem__, keys))
         last = np.searchsorted(cuts_a, np.cumsum(n_a), side="right")  # windows up to each text's end
         counts = np.diff(last, prepend=0)
         groups, digests, bounds = self.groups, [], [0, *last.tolist()]
         for i, k in zip(bounds, bounds[1:], strict=False):
             digests.append(hashlib.sha256(b";".join([groups[w] for w in windows[i:k]])).hexdigest() if k > i else "")
-        links = [self.links[w] for w in windows]
-        sizes = np.array([len(x) for x in links], dtype=np.int64)
-        text_of = np.repeat(np.repeat(np.arange(len(lines)), counts), sizes)
-        n_groups = np.bincount(np.repeat(np.arange(len(lines)), counts), [self.n_groups[w] for w in windows], len(lines))
+        chosen = np.array(windows, dtype=np.int64)
+        window_of = np.repeat(np.arange(len(lines)), counts)
+        text_of = np.repeat(window_of, self.n_links[chosen])
+        links = self.links[spread(self.first_link[chosen], self.n_links[chosen])]
+        n_groups = np.bincount(window_of, self.n_groups[chosen], len(lines)).astype(np.int64)
         return {
-            "n_a": n_a, "n_b": n_b, "n_groups": n_groups.astype(np.int64), "n_links": np.bincount(text_of, minlength=len(lines)),
-            "groups_sha256": digests, "text_of": text_of, "links": np.concatenate([np.empty(0, dtype=np.int64), *links]),
+            "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": np.bincount(text_of, minlength=len(lines)),
+            "groups_sha256": digests, "text_of": text_of, "links": links,
         }
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpfabric.llm import (
+    alignment,
     decontamination,
     quality_model,
     quality_rules,
+    repeats,
     sentencepiece_bpe,
     sharding,
     simhash,
@@ -97,6 +99,24 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document."""
+    return alignment.align(_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document when strings of 100 bytes that occurred before are cut out."""
+    cleaned = repeats.remove_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 #: Documents that score less are taken as bad.
 GOOD_FROM = 0.3
 
