@@ -23,13 +23,14 @@ from erpfabric.operators.quality import (
 from erpfabric.operators.quality import column_null_counts as quality_column_null_counts
 from erpfabric.plans import finance as fin
 from erpfabric.plans import forecast as fc
+from erpfabric.plans import late_delivery
 from erpfabric.plans import margin as mg
 from erpfabric.plans import procurement as proc
 from erpfabric.plans import supplier as sup
+from erpfabric.plans import trend_breaks
 from erpfabric.session import materialize, run_dir
 from erpfabric.sinks.files import read_partitioned, register_table, replace_table, stage_parquet, stage_partitioned, write_version
 from erpfabric.sources import feed
-from erpfabric.sources.schemas import RAW_TABLES
 from erpfabric.streaming import feed_stream as stream
 from erpfabric.sources.hyperion import extract_hyperion as _extract_hyperion
 from erpfabric.sources.jde import extract_jde as _extract_jde
@@ -303,6 +304,25 @@ def forecast_arima(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_arima(_monthly(spark, root))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the forecasts would have met each account's last six months."""
+    return fc.forecast_backtest(_monthly(spark, root))
+
+
+def full_year_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Actuals of 2025, forecasts to December and the budget, per P&L account and entity."""
+    balances = Landing(spark, root).balances
+    actual = fin.monthly_balances(balances)
+    close = actual.agg(F.max("Period")).first()[0]
+    pnl = fin.category(F.col("AccountCode")).isNotNull()
+    return fc.full_year_outlook(actual.where(pnl), fin.monthly_balances(balances, "BUDGET").where(pnl), close, 2025)
+
+
+def account_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The month in which each account's trend changed most, with its slopes before and after."""
+    return trend_breaks.trend_breaks(_monthly(spark, root))
+
+
 def pnl_mart(spark: SparkSession, root: str) -> DataFrame:
     """P&L mart rows: 2024 actual revenue and expense per account, period and entity, in USD,
     with the pooled in-sample forecast attached."""
@@ -498,6 +518,13 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return sup.supplier_scorecard(_written_purchase_lines(spark, root), t.po_history, t.vendor_master)
 
 
+def late_delivery_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every order item due in 2025 arrives late, learned from deliveries before."""
+    t = Landing(spark, root)
+    lines = standardize_purchase_lines(spark, root)
+    return late_delivery.late_delivery_prediction(lines, t.po_history, t.vendor_master, dt.date(2025, 1, 1))
+
+
 def group_supplier_spend(spark: SparkSession, root: str) -> DataFrame:
     """Group-wide spend per supplier, vendors of all purchasing systems taken together."""
     return sup.group_supplier_spend(standardize_purchase_lines(spark, root), Landing(spark, root).vendor_master)
@@ -523,10 +550,16 @@ def allocate_labor_cost(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
+#: Raw tables of the data-quality profile.
+PROFILED_TABLES = (
+    "ekko", "ekpo", "eket", "po_feed", "po_history", "vendor_master", "f4105", "f4211", "stock_levels", "balances", "accounts", "fx_rates",
+)
+
+
 def column_null_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and missing values of every column of every raw table."""
+    """Rows and missing values of every column of the profiled raw tables."""
     t = Landing(spark, root)
-    return quality_column_null_counts({name: getattr(t, name) for name in RAW_TABLES})
+    return quality_column_null_counts({name: getattr(t, name) for name in PROFILED_TABLES})
 
 
 def po_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:

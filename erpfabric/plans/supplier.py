@@ -43,7 +43,7 @@ CASH_TERMS = "A VISTA"
 
 def documents(history: DataFrame) -> DataFrame:
     """po_history with repeated copies of a document counted once."""
-    return history.dropDuplicates()
+    return history.dropDuplicates(["DocId"])
 
 
 def receipts(history: DataFrame) -> DataFrame:
