@@ -24,6 +24,7 @@ from erpfabric.operators.quality import column_null_counts as quality_column_nul
 from erpfabric.plans import finance as fin
 from erpfabric.plans import forecast as fc
 from erpfabric.plans import late_delivery
+from erpfabric.plans import lookalikes, matching, sales_kpis
 from erpfabric.plans import margin as mg
 from erpfabric.plans import procurement as proc
 from erpfabric.plans import supplier as sup
@@ -32,6 +33,7 @@ from erpfabric.session import materialize, run_dir
 from erpfabric.sinks.files import read_partitioned, register_table, replace_table, stage_parquet, stage_partitioned, write_version
 from erpfabric.sources import feed
 from erpfabric.streaming import feed_stream as stream
+from erpfabric.streaming import order_book
 from erpfabric.sources.hyperion import extract_hyperion as _extract_hyperion
 from erpfabric.sources.jde import extract_jde as _extract_jde
 from erpfabric.sources.landing import Landing
@@ -405,6 +407,13 @@ def fill_missing_measures(spark: SparkSession, root: str) -> DataFrame:
     return mg.fill_missing_measures(Landing(spark, root).f4105, product_margin_mart(spark, root))
 
 
+def sales_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Sales KPIs per day, month, quarter and year, all from a stored table of daily summaries."""
+    table = f"{run_dir(spark, 'sales_kpi_tables')}/days"
+    sales_kpis.add_days(Landing(spark, root).f4211, table)
+    return sales_kpis.kpis(spark.read.parquet(table))
+
+
 def reorder_point(spark: SparkSession, root: str) -> DataFrame:
     """Reorder point per sold item from demand, SAP lead time and safety stock."""
     return mg.reorder_point(extract_jde(spark, root), extract_sap(spark, root))
@@ -465,6 +474,11 @@ def gr_ir_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return sup.gr_ir_reconciliation(Landing(spark, root).po_history)
 
 
+def invoice_receipt_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Which invoices cover which receipts, first in, first out, and what is left of both."""
+    return matching.invoice_receipt_matching(Landing(spark, root).po_history)
+
+
 def positive_quantity_lines(spark: SparkSession, root: str) -> DataFrame:
     """Canonical purchase lines with a quantity above zero."""
     return sup.positive_quantity_lines(standardize_purchase_lines(spark, root))
@@ -530,6 +544,11 @@ def group_supplier_spend(spark: SparkSession, root: str) -> DataFrame:
     return sup.group_supplier_spend(standardize_purchase_lines(spark, root), Landing(spark, root).vendor_master)
 
 
+def vendor_lookalikes(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of vendors with nearly the same name, with their spend and blocks."""
+    return lookalikes.vendor_lookalikes(Landing(spark, root).vendor_master, supplier_scorecard(spark, root))
+
+
 def spend_pivot_report(spark: SparkSession, root: str) -> DataFrame:
     """Purchase spend per source and order quarter, 2024 Q1 to 2025 Q2."""
     return sup.spend_pivot_report(standardize_purchase_lines(spark, root))
@@ -579,6 +598,18 @@ def po_feed_current_lines(spark: SparkSession, root: str) -> DataFrame:
     return stream.read_current_lines(spark, table)
 
 
+def open_order_stream(spark: SparkSession, root: str) -> DataFrame:
+    """What is still to be delivered of every feed order item, from lines and receipts as they arrive."""
+    base, t = run_dir(spark, "open_order_stream"), Landing(spark, root)
+    order_book.run_order_book(spark, t.path("po_feed"), t.path("po_history"), base)
+    return order_book.read_order_book(spark, base)
+
+
+def purchase_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each feed purchase line has had, with the time it was in force."""
+    return feed.line_history(Landing(spark, root).po_feed)
+
+
 def po_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Standardized purchase-line events appended by a checkpointed stream."""
     base = run_dir(spark, "po_feed_stream_ingest")

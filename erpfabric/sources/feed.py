@@ -12,7 +12,7 @@ partial winners map-side before the shuffle and a hot key never reaches one task
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
@@ -212,6 +212,23 @@ def current_lines(events: DataFrame) -> DataFrame:
     )
 
 
+def line_history(events: DataFrame) -> DataFrame:
+    """Every state that a purchase line has had, with the time it was in force.
+
+    Events may arrive in any order; each event id counts once. An event is in force from its
+    time (``ValidFrom``) to that of the line's next one (``ValidTo``, null for the last), a deletion
+    ends the line until a later event, and an event replaced at the same instant has no row. The
+    rows valid at a moment are :func:`current_lines` over the events up to it.
+    """
+    once = parse_feed(events.dropDuplicates(["event_id"])).where("well_formed")
+    following = Window.partitionBy(*LINE_KEY).orderBy("event_time", "event_id")
+    dated = once.withColumn("ValidTo", F.lead("event_time").over(following))
+    in_force = (F.col("op") != F.lit("D")) & (F.col("ValidTo").isNull() | (F.col("ValidTo") > F.col("event_time")))
+    return dated.where(in_force).select(
+        *LINE_KEY, F.col("event_id").alias("EventId"), F.col("event_time").alias("ValidFrom"), "ValidTo", F.col("payload").alias("Payload")
+    )
+
+
 def line_changes(events: DataFrame, since) -> DataFrame:
     """Purchase lines inserted, updated and deleted by the events ingested from ``since`` on.
 

@@ -3,11 +3,10 @@
 Three streams read the feed with its declared schema and a checkpoint:
 
 * :func:`run_current_lines` keeps the current state of every purchase line. Each
-  micro-batch reduces its events to one winner per line and merges them into a versioned
-  state table (the table itself is the state; deletes stay as tombstones so an older event
-  arriving late cannot resurrect a deleted line). Version ``v<batch>`` is derived from the
-  newest complete version before it, so a replayed batch rewrites the same version with the
-  same content: restarts neither lose nor double-apply events.
+  micro-batch reduces its events to one winner per line and adds only these to a log of parts
+  (:mod:`erpfabric.streaming.part_log`). The table itself is the state; deletes stay as
+  tombstones so an older event arriving late cannot resurrect a deleted line. A replayed batch
+  writes the same part again: restarts neither lose nor double-apply events.
 * :func:`run_ingest` appends standardized line events to a Parquet table, dropping replays
   with ``dropDuplicatesWithinWatermark`` on a 12-day event-time watermark (the feed
   promises arrival within 11 days) and routing malformed payloads to a quarantine table.
@@ -23,24 +22,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erpfabric.sources import feed
 from erpfabric.sources.schemas import PO_FEED
+from erpfabric.streaming.part_log import PartLog, hadoop_path
 
 # The feed promises arrival at most eleven days after the event; one day of margin.
 FEED_WATERMARK = "12 days"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream. ``path`` is a folder of Parquet files, or one Parquet file."""
-    p, fs = _hadoop_path(spark, path)
-    reader = spark.readStream.schema(PO_FEED)
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream. ``path`` is a folder of Parquet files, or one Parquet file."""
+    p, fs = hadoop_path(spark, path)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
@@ -48,9 +43,13 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_stream(spark, path, PO_FEED, max_files_per_trigger)
+
+
 def complete_versions(spark: SparkSession, base: str) -> list[int]:
     """Numbers of the fully written versions ``v<n>`` under ``base``, ascending."""
-    p, fs = _hadoop_path(spark, base)
+    p, fs = hadoop_path(spark, base)
     if not fs.exists(p):
         return []
     out = []
@@ -74,23 +73,20 @@ def latest_version(spark: SparkSession, base: str, before: int | None = None) ->
 STATE_SCHEMA = "source string, PurchaseOrder string, LineNo bigint, op string, EventId bigint, EventTime timestamp, Payload string"
 
 
-def merge_winners(previous: DataFrame | None, batch_winners: DataFrame) -> DataFrame:
-    """Per line key, the later of the stored winner and the batch's winner.
-
-    Both sides hold at most one row per key, so the union is reduced by one grouped
-    aggregation; the result again holds one row per key, tombstones included.
-    """
-    if previous is None:
-        return batch_winners
-    both = previous.unionByName(batch_winners)
+def latest_winners(winners: DataFrame) -> DataFrame:
+    """Per line key the latest of several winning events, deletes included."""
     w = F.max_by(
         F.struct("op", "EventId", "EventTime", "Payload"), F.struct("EventTime", "EventId")
     )
-    return both.groupBy(*feed.LINE_KEY).agg(w.alias("w")).select(
+    return winners.groupBy(*feed.LINE_KEY).agg(w.alias("w")).select(
         *feed.LINE_KEY, "w.op", "w.EventId", "w.EventTime", "w.Payload"
     )
 
 
+def _lines_log(spark: SparkSession, table: str) -> PartLog:
+    return PartLog(spark, table, STATE_SCHEMA, latest_winners)
+
+
 def _write_quarantine(parsed: DataFrame, path: str, checkpoint: str):
     bad = parsed.where(~F.col("well_formed")).select(
         *[F.col(c) for c in PO_FEED.fieldNames()], F.col("Reason")
@@ -109,16 +105,15 @@ def run_current_lines(spark: SparkSession, source: str, table: str, checkpoint:
                       max_files_per_trigger: int | None = None) -> None:
     """Runs the current-state stream over everything available, then stops.
 
-    ``table`` receives versions of the state table (one per micro-batch with data);
-    ``quarantine`` receives malformed events with their reason.
+    ``table`` receives each micro-batch's winners; ``quarantine`` receives malformed events
+    with their reason.
     """
     parsed = feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
 
+    log = _lines_log(spark, table)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        winners = feed.line_winners(batch)
-        prev_path = latest_version(spark, table, before=batch_id)
-        prev = spark.read.schema(STATE_SCHEMA).parquet(prev_path) if prev_path else None
-        merge_winners(prev, winners).write.mode("overwrite").parquet(version_path(table, batch_id))
+        log.append(feed.line_winners(batch), batch_id)
 
     q1 = (
         parsed.where(F.col("well_formed"))
@@ -133,15 +128,9 @@ def run_current_lines(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
-    """The current lines from the newest state version: one row per live line key."""
-    path = latest_version(spark, table)
-    if path is None:
-        return spark.createDataFrame([], STATE_SCHEMA).drop("op")
-    return (
-        spark.read.schema(STATE_SCHEMA).parquet(path)
-        .where(F.col("op") != F.lit("D"))
-        .select(*feed.LINE_KEY, "EventId", "EventTime", "Payload")
-    )
+    """The current lines: one row per live line key."""
+    winners = _lines_log(spark, table).read()
+    return winners.where(F.col("op") != F.lit("D")).select(*feed.LINE_KEY, "EventId", "EventTime", "Payload")
 
 
 def run_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, quarantine: str,
