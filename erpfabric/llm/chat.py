@@ -1,8 +1,9 @@
 """Formats conversations for training, with typed content parts and a loss mask.
 
 A turn is a role and a list of parts: text, images, audio and documents. A visitor per type
-turns each part into text: texts are escaped, attachments become placeholders, in order, and
-are recorded with their reference and the number of tokens they will expand to.
+turns each part into text: attachments become placeholders, in order, and are recorded with their
+reference and the number of tokens they will expand to. Neighbouring texts are joined and then
+escaped, so that two of them can't make up a control string either.
 
 ``<|`` opens a control string, so a text may not hold one. Escaping puts a backslash between
 ``<`` and ``|`` and one more where there are some already; reading takes one away again.
@@ -40,7 +41,7 @@ def _attachment(kind: str, tokens: Callable[[Column], Column]) -> Callable[[Colu
 
 
 def _text(part: Column) -> Column:
-    text = escape(F.coalesce(part["text"], F.lit("")))
+    text = F.coalesce(part["text"], F.lit(""))
     none = F.lit(None).cast("string")
     return F.struct(text.alias("text"), none.alias("type"), none.alias("ref"), F.lit(0).cast("long").alias("tokens"))
 
@@ -58,6 +59,18 @@ def visit(part: Column) -> Column:
     return reduce(lambda rest, kind: F.when(part["type"] == kind, VISITORS[kind](part)).otherwise(rest), VISITORS, _text(part))
 
 
+def joined(seen: Column) -> Column:
+    """The visited parts as one text: runs of texts escaped as a whole, between placeholders."""
+    def add(done: Column, part: Column) -> Column:
+        closed = F.concat(done["closed"], escape(done["open"]), part["text"])
+        return F.when(
+            part["type"].isNull(), F.struct(done["closed"].alias("closed"), F.concat(done["open"], part["text"]).alias("open"))
+        ).otherwise(F.struct(closed.alias("closed"), F.lit("").alias("open")))
+
+    start = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    return F.aggregate(seen, start, add, lambda done: F.concat(done["closed"], escape(done["open"])))
+
+
 def text_part(text: Column) -> Column:
     """A list of parts that holds one text."""
     fields = [F.lit("text"), text] + [F.lit(None)] * 5
@@ -76,7 +89,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     role = F.regexp_replace(F.regexp_replace(escape(F.coalesce("role", F.lit(""))), "%", "%25"), "\n", "%0A")
     seen = F.transform(F.coalesce("parts", F.array().cast(PARTS)), visit)
     rows = turns.select(F.col(quoted(conversation)).alias("key"), F.col(quoted(turn)).alias("turn"), role.alias("role"), seen.alias("seen"))
-    rows = rows.withColumn("body", F.array_join(F.transform("seen", lambda s: s["text"]), ""))
+    rows = rows.withColumn("body", joined(F.col("seen")))
     rows = rows.withColumn("head", F.length("role") + len(BEGIN) + 1).withColumn("size", F.length("body"))
     before = Window.partitionBy("key").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.col("head") + F.col("size") + len(END)).over(before), F.lit(0))
