@@ -52,20 +52,19 @@ class Words:
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.found = re.compile(b"|".join(re.escape(t.encode()) for t in special.values())).search
         self.between, self.text_between = next(iter(special.items()))
-        self._require_words_apart()
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if not (suffix := self.tokenizer.model.end_of_word_suffix):
+            raise ValueError("only vocabularies whose tokens say where a word ends are supported")
         for token, i in self.tokenizer.get_vocab().items():
-            self.last[i] = token.endswith(self.tokenizer.model.end_of_word_suffix)
+            self.last[i] = token.endswith(suffix)
         self.known: dict[bytes, bytes] = {}
+        self._require_words_apart()
 
     def _require_words_apart(self) -> None:
-        """Refuses vocabularies in which a word's ids depend on case, white space or its neighbours."""
-        suffix = self.tokenizer.model.end_of_word_suffix
-        if not suffix or any(re.search("[A-Za-z][.,:;]", token) for token in self.tokenizer.get_vocab()):
-            raise ValueError("only vocabularies whose tokens end with words and join no mark to a letter are supported")
-        if self._ids("Ab,  C\n").tolist() != self._ids("ab , c").tolist():
-            raise ValueError("only vocabularies that ignore case and white space are supported")
+        """Refuses vocabularies in which a word's ids depend on case, white space or a mark behind it."""
+        if self._ids("The end,  is: Near;\nBy.").tolist() != self._ids("the end , is : near ; by .").tolist():
+            raise ValueError("only vocabularies that ignore case and white space and keep marks apart are supported")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.kind)
