@@ -49,12 +49,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document and the text that they decode to, as digests."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    encoded = sentencepiece_bpe.encode(docs, "text", "ids").drop("text")
-    return sentencepiece_bpe.decode(encoded, "ids", "decoded").select(
+    return sentencepiece_bpe.encode(docs, "text", "ids", decoded="text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -22,7 +22,7 @@ import re
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from erpfabric.llm.batches import add_columns, texts
 
 SPACE = "▁"
-WORDS_KEPT = 100_000
+WORDS_KEPT = 400_000
 #: Longest word, in characters, whose agenda shares an array; its position takes five bits.
 SHORT = 32
 TOGETHER = 10_000
@@ -224,32 +224,34 @@ class Encoder:
         """The ids of every text as little-endian numbers of four bytes."""
         if len(self.known) > WORDS_KEPT:
             self.known = {}
-        get = self.known.get
         cut = [self.words(b" " + line.replace(SPACE.encode(), b" ")) if line else [] for line in lines]
-        found = [list(map(get, words)) for words in cut]
-        gaps = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({w for i in gaps for w, ids in zip(cut[i], found[i], strict=True) if ids is None})
-        for i in gaps:
-            found[i] = [get(w) if ids is None else ids for w, ids in zip(cut[i], found[i], strict=True)]
-        return [b"".join(ids) for ids in found]
+        self._learn(set().union(*cut).difference(self.known))
+        ids_of = self.known.__getitem__
+        return [b"".join(map(ids_of, words)) for words in cut]
 
     def _learn(self, words: set[bytes]) -> None:
         marked = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()} if self.vocabulary.marks_stand_alone else set()
-        parts = (words - marked).union(*({w[:-1], w[-1:]} for w in marked))
-        new = [w.decode() for w in parts if w not in self.known]
-        found = encode_words(self.vocabulary, [w.replace(" ", SPACE) for w in new])
-        ids = [found[w.replace(" ", SPACE)] for w in new]
+        parts = (words - marked).union([w[:-1] for w in marked], {w[-1:] for w in marked})
+        new = list(parts.difference(self.known))
+        told = [w.decode().replace(" ", SPACE) for w in new]
+        ids = list(map(encode_words(self.vocabulary, told).__getitem__, told))
         if self.check:
             self._compare(new, ids)
-        self.known.update(zip(map(str.encode, new), ids, strict=True))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+        self.known.update(zip(new, ids, strict=True))
+        known = self.known
+        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in marked])
 
-    def _compare(self, words: list[str], ids: list[bytes]) -> None:
+    def _compare(self, words: list[bytes], ids: list[bytes]) -> None:
         """Each word after a line break, which takes up the space that the library puts first."""
         library = self.vocabulary.library
-        first = array("i", library.encode("\n")).tobytes()
-        for word, own, other in zip(words, ids, library.encode(["\n" + w for w in words], num_threads=1), strict=True):
-            if first + own != array("i", other).tobytes():
+        first = library.encode("\n")
+        others = library.encode([b"\n" + w for w in words], num_threads=1)
+        sizes = [len(x) // 4 + len(first) for x in ids]
+        head = array("i", first).tobytes()
+        if sizes == list(map(len, others)) and head.join([b"", *ids]) == array("i", chain.from_iterable(others)).tobytes():
+            return
+        for word, own, other in zip(words, ids, others, strict=True):
+            if head + own != array("i", other).tobytes():
                 raise ValueError(f"{word[:200]!r} is encoded otherwise than by the library, as {other[:50]} after a line break")
 
 
@@ -265,11 +267,13 @@ def _encoder(path: str | None, check: bool) -> Encoder:
 
 
 def encode(
-    df: DataFrame, text: str = "text", ids: str = "ids", model: str | None = None, end: bool = True, check: bool = True
+    df: DataFrame, text: str = "text", ids: str = "ids", model: str | None = None, end: bool = True, check: bool = True,
+    decoded: str | None = None,
 ) -> DataFrame:
     """Adds ``ids`` (array<int>): the text's piece ids, then the end id if ``end``.
 
-    A null or empty text has no pieces. ``model`` is a model file on every executor; it
+    With ``decoded``, that column gets the text that the ids stand for, as from :func:`decode`; it may
+    replace ``text``. A null or empty text has no pieces. ``model`` is a model file on every executor; it
     defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
 
@@ -281,11 +285,14 @@ def encode(
             made = [x + last for x in encoder.encode(texts(column))]
             offsets = np.cumsum([0, *map(len, made)]) // 4
             flat = np.frombuffer(b"".join(made), dtype=np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+            if not decoded:
+                return [lists]
+            return [lists, decode_texts(encoder.vocabulary, [np.frombuffer(x, dtype=np.int32).tolist() for x in made], check)]
 
         return step
 
-    return add_columns(df, [text], f"`{ids}` array<int>", start)
+    return add_columns(df, [text], f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else ""), start)
 
 
 def decode_texts(vocabulary: Vocabulary, ids: list[list[int]], check: bool = True) -> list[str]:

@@ -28,6 +28,8 @@ def test_pieces_equal_the_library(spark, odd_docs, no_docs):
     for row in sentencepiece_bpe.decode(encoded, "ids", "decoded").collect():
         assert row.ids == library.encode(row.text)
         assert row.decoded == library.decode(row.ids)
+    both = sentencepiece_bpe.encode(frame.withColumn("own", F.col("text")), decoded="text", end=False).collect()
+    assert all(row.text == library.decode(row.ids) and row.ids == library.encode(row.own) for row in both)
     assert sentencepiece_bpe.encode(odd_docs).where("text is null").first().ids == [2]
     assert sentencepiece_bpe.encode(odd_docs).count() == 9
     assert sentencepiece_bpe.encode(no_docs).count() == 0
@@ -87,3 +89,8 @@ def test_short_words_merge_as_by_a_heap_each():
     found = sentencepiece_bpe.encode_words(vocabulary, sorted(made_up))
     for word in made_up:
         assert np.frombuffer(found[word], dtype="<i4").tolist() == sentencepiece_bpe.encode_word(vocabulary, word)
+
+
+def test_other_vocabularies_are_refused():
+    with pytest.raises(ValueError, match="vocabularies"):
+        token_archive.Words(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
