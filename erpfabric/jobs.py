@@ -27,6 +27,7 @@ from erpfabric.plans import late_delivery
 from erpfabric.plans import lookalikes, matching, sales_kpis
 from erpfabric.plans import margin as mg
 from erpfabric.plans import procurement as proc
+from erpfabric.plans import purchasing
 from erpfabric.plans import supplier as sup
 from erpfabric.plans import trend_breaks
 from erpfabric.session import materialize, run_dir
@@ -424,6 +425,21 @@ def inventory_coverage(spark: SparkSession, root: str) -> DataFrame:
     return mg.inventory_coverage(Landing(spark, root).stock_levels, reorder_point(spark, root))
 
 
+def stock_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's stock to the end of 2025, from stock on hand, open orders and mean demand."""
+    t = Landing(spark, root)
+    sap = _extract_sap(t.ekko, t.ekpo, t.eket, quantity="schedule").dropDuplicates()
+    fed = feed.feed_lines(feed.current_lines(t.po_feed)).dropDuplicates()
+    items = proc.aggregate_purchase_lines(sap).unionByName(proc.aggregate_purchase_lines(fed))
+    return mg.stock_projection(inventory_coverage(spark, root), items, t.po_history, dt.date(2025, 6, 30), 6)
+
+
+def margin_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Why each item's margin changed between the first halves of 2024 and 2025."""
+    halves = [(dt.date(year, 1, 1), dt.date(year, 6, 30)) for year in (2024, 2025)]
+    return mg.margin_bridge(extract_jde(spark, root), *halves)
+
+
 def product_lifecycle_stage(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycle stage per sold item from the last three full months against the three before."""
     return mg.product_lifecycle_stage(extract_jde(spark, root))
@@ -494,6 +510,16 @@ def discount_adjusted_price(spark: SparkSession, root: str) -> DataFrame:
     return sup.discount_adjusted_price(standardize_purchase_lines(spark, root))
 
 
+def purchase_process_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The paths that order items take from order to payment, how often and how long."""
+    return purchasing.purchase_process_paths(standardize_purchase_lines(spark, root), Landing(spark, root).po_history)
+
+
+def purchase_price_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What each item would have cost at its cheapest vendor's price."""
+    return purchasing.purchase_price_savings(standardize_purchase_lines(spark, root), Landing(spark, root).ekko)
+
+
 def payable_days(spark: SparkSession, root: str) -> DataFrame:
     """Mean days to pay per TOTVS vendor from the payment-terms text."""
     return sup.payable_days(extract_totvs(spark, root))

@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from erpfabric.session import shared_dir
 
@@ -108,58 +109,22 @@ def global_rolling_mean(
     return ranged.mapInArrow(roll, schema)
 
 
-def global_running_sum(
-    df: DataFrame, order: list[Column], value: str, out: str, precision: int = 38, scale: int = 8
-) -> tuple[DataFrame, decimal.Decimal]:
-    """Adds ``out``: exact sum of the non-null ``value`` over all rows strictly before this
+def global_running_sum(df: DataFrame, order: list[Column], value: str, out: str) -> tuple[DataFrame, decimal.Decimal]:
+    """Adds ``out``: exact sum of the non-null decimal ``value`` over all rows strictly before this
     one in the global ``order``. Also returns the grand total of ``value``.
 
-    Sums are exact decimals with the given scale; only the value column is converted to
-    Python numbers, the other columns pass through as Arrow data.
+    Rows are summed within their range of the order; the ranges' totals, one number each, tell
+    where every range begins.
     """
-    ranged = _range_sorted(df, order)
-    ctx = decimal.Context(prec=precision + 10)
-    quantum = decimal.Decimal(1).scaleb(-scale)
-    out_type = pa.decimal128(precision, scale)
-
-    def as_decimal(v) -> decimal.Decimal:
-        if v is None:
-            return decimal.Decimal(0)
-        return decimal.Decimal(str(v)) if isinstance(v, float) else decimal.Decimal(v)
-
-    def column(batch: pa.RecordBatch) -> list:
-        return batch.column(batch.schema.get_field_index(value)).to_pylist()
-
-    def totals(batches):
-        pid = TaskContext.get().partitionId()
-        total = decimal.Decimal(0)
-        for batch in batches:
-            for v in column(batch):
-                total = ctx.add(total, as_decimal(v))
-        yield pa.RecordBatch.from_pydict(
-            {"pid": [pid], "total": [str(total)]}, schema=pa.schema([("pid", pa.int32()), ("total", pa.string())])
-        )
-
-    meta = ranged.select(value).mapInArrow(totals, "pid int, total string").collect()
-    offsets: dict[int, decimal.Decimal] = {}
-    running = decimal.Decimal(0)
-    for row in sorted(meta, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = running
-        running = ctx.add(running, decimal.Decimal(row["total"]))
-    grand_total = running
-
-    def scan(batches):
-        pid = TaskContext.get().partitionId()
-        acc = offsets.get(pid, decimal.Decimal(0))
-        for batch in batches:
-            before = []
-            for v in column(batch):
-                before.append(acc.quantize(quantum, context=ctx))
-                acc = ctx.add(acc, as_decimal(v))
-            col = pa.array(before, type=out_type)
-            yield pa.RecordBatch.from_arrays(batch.columns + [col], names=batch.schema.names + [out])
-
-    schema = StructType(
-        ranged.schema.fields + [StructField(out, DecimalType(precision, scale), True)]
-    )
-    return ranged.mapInArrow(scan, schema), grand_total
+    spark, kind = df.sparkSession, "decimal(38,8)"
+    ranged = _range_sorted(df, order).withColumn("_range", F.spark_partition_id())
+    totals = dict(ranged.groupBy("_range").agg(F.coalesce(F.sum(value), F.lit(0)).cast(kind)).collect())
+    begins = [decimal.Decimal(0)]
+    with decimal.localcontext(prec=38):
+        for i in sorted(totals):
+            begins.append(begins[-1] + totals[i])
+    starts = spark.createDataFrame(list(zip(sorted(totals), begins[:-1], strict=True)), f"_range int, _begin {kind}")
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_before", F.coalesce(F.sum(value).over(before), F.lit(0)).cast(kind))
+    joined = summed.join(F.broadcast(starts), "_range")  # one row per partition
+    return joined.select(*df.columns, (F.col("_begin") + F.col("_before")).cast(kind).alias(out)), begins[-1]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from erpfabric.functions.columns import pct, safe_ratio
 from erpfabric.operators.ordered import global_running_sum
+from erpfabric.plans.supplier import receipts
+from erpfabric.session import materialize
 from erpfabric.sources.jde import descale
 
 # Right-closed margin bands of the mart: at most 0 is a loss, at most 1000 is low.
@@ -270,6 +272,67 @@ def inventory_coverage(stock: DataFrame, reorder: DataFrame) -> DataFrame:
     )
 
 
+def stock_projection(coverage: DataFrame, order_items: DataFrame, history: DataFrame, as_of: dt.date, months: int) -> DataFrame:
+    """Each item's stock at the end of the ``months`` after ``as_of``, from stock, open orders and demand.
+
+    ``coverage`` is the result of :func:`inventory_coverage`; its stock counts as that of ``as_of``.
+    What ``order_items`` still lack of their quantity arrives in the month they are due; what was due
+    before is not expected any more. Items without a known stock have no rows.
+    """
+    key = ["Source", "PurchaseOrder", "Item"]
+    start = as_of + dt.timedelta(days=1)
+    got = receipts(history).groupBy(*key).agg(F.sum("Qty").alias("_got"))
+    due = order_items.where(F.col("DeliveryDate") >= F.lit(start)).join(got, key, "left")
+    missing = F.greatest(F.col("Quantity") - F.coalesce("_got", F.lit(0)), F.lit(0))
+    incoming = due.groupBy("Item", F.trunc("DeliveryDate", "month").alias("Month")).agg(F.sum(missing).alias("Incoming"))
+    ahead = F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.add_months(F.lit(start), i)))
+    rows = coverage.where(F.col("Item").isNotNull() & F.col("OnHand").isNotNull()).select("Item", "OnHand", "DailyDemand", ahead.alias("Month"))
+    rows = rows.join(incoming, ["Item", "Month"], "left").select(
+        "Item", "Month", "OnHand", F.coalesce("Incoming", F.lit(0)).cast("decimal(28,4)").alias("Incoming"),
+        (F.col("DailyDemand") * F.dayofmonth(F.last_day("Month"))).alias("Demand"),
+    )
+    so_far = Window.partitionBy("Item").orderBy("Month")
+    stock = F.col("OnHand").cast("double") + F.sum("Incoming").over(so_far).cast("double") - F.sum("Demand").over(so_far)
+    return rows.select("Item", "Month", "Incoming", "Demand", stock.alias("ProjectedStock"))
+
+
+def margin_bridge(sales: DataFrame, before: tuple[dt.date, dt.date], after: tuple[dt.date, dt.date]) -> DataFrame:
+    """Splits the change of each item's margin between two periods (first and last day) into effects.
+
+    For items sold in both: of the price, of the common growth of quantities, and of the item's own
+    growth beyond it. The whole change of other items is NewOrLost. The four add up to the change.
+    """
+    def within(period: tuple[dt.date, dt.date]) -> Column:
+        return F.col("InvoiceDate").between(*[F.lit(d) for d in period])
+
+    def total(value: Column, period: tuple[dt.date, dt.date], kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(within(period), value)), F.lit(0)).cast(kind)
+
+    value = (F.col("UnitPrice").cast("decimal(18,4)") * F.col("QuantitySold")).cast("decimal(38,8)")
+    parts = {}
+    for name, period in (("Before", before), ("After", after)):
+        parts[f"_q{name}"] = total(F.col("QuantitySold"), period, "double")
+        parts[f"_v{name}"] = total(value, period, "double")
+        parts[f"Margin{name}"] = total(F.col("Margin"), period, "decimal(38,8)")
+    items = materialize(sales.where(within(before) | within(after)).groupBy("ItemNumber").agg(*[c.alias(n) for n, c in parts.items()]))
+    both = (F.col("_qBefore") > 0) & (F.col("_qAfter") > 0)
+    growth = items.where(both).agg(safe_ratio(F.sum("_qAfter"), F.sum("_qBefore")).alias("_growth"))
+    q0, q1, m0 = F.col("_qBefore"), F.col("_qAfter"), F.col("MarginBefore").cast("double")
+    change = (F.col("MarginAfter") - F.col("MarginBefore")).cast("double")
+
+    def effect(of_both: Column, otherwise: Column, name: str) -> Column:
+        return F.when(both, of_both).otherwise(otherwise).alias(name)
+
+    zero = F.lit(0.0)
+    return items.join(F.broadcast(growth)).select(
+        "ItemNumber", "MarginBefore", "MarginAfter",
+        effect((F.try_divide("_vAfter", "_qAfter") - F.try_divide("_vBefore", "_qBefore")) * q1, zero, "PriceEffect"),
+        effect((F.col("_growth") - 1) * m0, zero, "VolumeEffect"),
+        effect((q1 - F.col("_growth") * q0) * F.try_divide(m0, q0), zero, "MixEffect"),
+        effect(zero, change, "NewOrLost"),
+    )
+
+
 def product_lifecycle_stage(sales: DataFrame, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """Lifecycle stage from the last three full months before ``as_of`` against the three
     before them; first matching rule wins: Introduction, Growth, Decline, else Maturity."""

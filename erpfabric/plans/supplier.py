@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 
 from erpfabric.functions.columns import days_until, pct, safe_ratio
 from erpfabric.operators.reports import kpi_rollup, pivot_report
+from erpfabric.session import materialize
 
 ITEM_KEY = ["Source", "PurchaseOrder", "Item"]
 ORDER_KEY = ["Source", "PurchaseOrder"]
@@ -212,21 +213,21 @@ def price_outlier_flags(lines: DataFrame, k: float = 3.0, two_sided: bool = Fals
     )
 
 
-def discount_adjusted_price(lines: DataFrame) -> DataFrame:
+def adjusted_price() -> Column:
     """Net unit price: amount off for TOTVS, percent off for Datasul, list price elsewhere."""
     price = F.col("UnitPrice")
+    percent = price * (F.lit(100) - F.coalesce(F.col("DiscountPct"), F.lit(0))) / F.lit(100)
     adjusted = (
         F.when(F.col("Source") == "TOTVS", price - F.coalesce(F.col("Discount"), F.lit(0)))
-        .when(
-            F.col("Source") == "Datasul",
-            price * (F.lit(100) - F.coalesce(F.col("DiscountPct"), F.lit(0))) / F.lit(100),
-        )
+        .when(F.col("Source") == "Datasul", percent)
         .otherwise(price)
     )
-    return lines.select(
-        "Source", "PurchaseOrder", "LineNo", "Item", "UnitPrice",
-        adjusted.cast("decimal(38,8)").alias("AdjustedPrice"),
-    )
+    return adjusted.cast("decimal(38,8)")
+
+
+def discount_adjusted_price(lines: DataFrame) -> DataFrame:
+    """The net unit price of every purchase line, beside its list price."""
+    return lines.select("Source", "PurchaseOrder", "LineNo", "Item", "UnitPrice", adjusted_price().alias("AdjustedPrice"))
 
 
 def term_days(terms: Column) -> Column:
@@ -484,9 +485,8 @@ def allocate_labor_cost(lines: DataFrame, payroll_usd: DataFrame) -> DataFrame:
     """Spreads each month's procurement payroll (USD) over items by their share of the
     month's positive item spend. ``payroll_usd`` has one row per Month: PayrollUSD."""
     sp = spend(lines).where(F.col("Item").isNotNull()).withColumn("Month", F.trunc("OrderDate", "month"))
-    items = sp.groupBy("Month", "Item").agg(F.sum("Spend").cast("decimal(38,8)").alias("ItemSpend")).where(
-        F.col("ItemSpend") > 0
-    )
+    items = sp.groupBy("Month", "Item").agg(F.sum("Spend").cast("decimal(38,8)").alias("ItemSpend"))
+    items = materialize(items.where(F.col("ItemSpend") > 0))  # for the months' totals and their shares
     months = items.groupBy("Month").agg(F.sum("ItemSpend").cast("decimal(38,8)").alias("MonthSpend"))
     df = items.join(months, items["Month"].eqNullSafe(months["Month"]), "inner").drop(months["Month"])
     df = df.join(payroll_usd, "Month", "left").withColumn(
