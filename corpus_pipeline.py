@@ -22,12 +22,11 @@ TEXT_COLUMNS = ["doc_id", "text", "lang"]
 
 
 def with_others_aside(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``stage`` over the text columns, with all others in one struct, so that its own columns
-    can't replace any of them. Returns the columns of ``docs``."""
-    others = [c for c in docs.columns if c not in TEXT_COLUMNS]
-    aside = [F.struct(*[F.col(quoted(c)) for c in others]).alias("others")] if others else []
-    kept = stage(docs.select(*TEXT_COLUMNS, *aside))
-    return kept.select(*[F.col(c) if c in TEXT_COLUMNS else F.col("others").getField(c).alias(c) for c in docs.columns])
+    """``stage`` over the text columns, with all others under names that none of its own columns
+    has, so that it can't replace any of them. Returns the columns of ``docs``."""
+    names = {c: c if c in TEXT_COLUMNS else f"other_column_{i}" for i, c in enumerate(docs.columns)}
+    kept = stage(docs.select(*[F.col(quoted(c)).alias(name) for c, name in names.items()]))
+    return kept.select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
