@@ -1,11 +1,9 @@
 """As-of lookup of a time-versioned value (an exchange rate in force at a date).
 
-Spark has no as-of join. The lookup first reduces the fact side to its distinct
-(key, date) pairs, resolves each pair against the versioned rows with a per-key window
-(``last`` non-null value up to the date), and equi-joins the resolved pairs back. The window
-only ever sees distinct dates plus version rows, so a hot key with a third of all fact rows
-does not concentrate fact rows in one task; the final equi-join is an ordinary hash join
-that AQE can broadcast or split when skewed.
+Spark has no as-of join. The versions of a key become intervals, each from its own start to
+the next one's, and every row is joined to the interval that holds its date. The rows are
+read once and keep their partitioning where Spark broadcasts the versions. A row is held
+against all versions of its key, so this suits tables with few versions per key, like rates.
 """
 
 from __future__ import annotations
@@ -25,25 +23,16 @@ def value_in_force(
     out: str,
 ) -> DataFrame:
     """Adds ``out``: the ``value`` of the version of ``df[key]`` with the latest
-    ``valid_from`` on or before ``df[date]``; null when there is none."""
-    pairs = df.select(F.col(key).alias("_k"), F.col(date).alias("_d")).distinct()
-    stacked = pairs.select("_k", "_d", F.lit(None).cast(versions.schema[value].dataType).alias("_v"), F.lit(1).alias("_o")).unionByName(
-        versions.select(
-            F.col(version_key).alias("_k"),
-            F.col(valid_from).cast(df.schema[date].dataType).alias("_d"),
-            F.col(value).alias("_v"),
-            F.lit(0).alias("_o"),
-        )
-    )
-    w = Window.partitionBy("_k").orderBy("_d", "_o").rowsBetween(Window.unboundedPreceding, 0)
-    resolved = (
-        stacked.withColumn("_r", F.last("_v", ignorenulls=True).over(w))
-        .where(F.col("_o") == 1)
-        .select(F.col("_k"), F.col("_d"), F.col("_r").alias(out))
-    )
-    joined = df.join(
-        resolved,
-        (F.col(key) == F.col("_k")) & (F.col(date) == F.col("_d")),
-        "left",
-    )
-    return joined.drop("_k", "_d")
+    ``valid_from`` on or before ``df[date]``; null when there is none.
+
+    Versions without a value or a start don't count. Of several with one start, one counts.
+    """
+    starts = versions.select(
+        F.col(version_key).alias("_k"),
+        F.col(valid_from).cast(df.schema[date].dataType).alias("_from"),
+        F.col(value).alias(out),
+    ).dropna()
+    following = F.lead("_from").over(Window.partitionBy("_k").orderBy("_from"))
+    intervals = starts.withColumn("_to", following)
+    holds = (F.col(date) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(date) < F.col("_to")))
+    return df.join(intervals, (F.col(key) == F.col("_k")) & holds, "left").drop("_k", "_from", "_to")

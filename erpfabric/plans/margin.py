@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -195,9 +196,10 @@ def overhead_absorption(items: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def safety_stock(items: DataFrame, factor: str = SAFETY_FACTOR) -> DataFrame:
-    """Items and 1.5 x mean QuantitySold over item rows."""
-    return items.agg(
+def safety_stock(items: DataFrame, factor: str = SAFETY_FACTOR, by: Sequence[str] = ()) -> DataFrame:
+    """Items and 1.5 x mean QuantitySold over item rows, per group of the columns ``by`` or
+    over all rows."""
+    return items.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias("Items"),
         (F.lit(float(factor)) * safe_ratio(F.sum("QuantitySold"), F.count("QuantitySold"))).alias("SafetyStock"),
     )

@@ -11,6 +11,7 @@ map-side, so a hot vendor or item does not land in one task unreduced.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from functools import reduce
 
 import pandas as pd
@@ -261,9 +262,10 @@ def vat_amount(lines: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def lead_time_deviation(mart: DataFrame) -> DataFrame:
-    """Population stddev of DaysToDelivery over mart rows that have one."""
-    return mart.agg(
+def lead_time_deviation(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Population stddev of DaysToDelivery over mart rows that have one, per group of the
+    mart's columns ``by`` or over all rows."""
+    return mart.groupBy(*by).agg(
         F.count("DaysToDelivery").cast("bigint").alias("Rows"),
         F.stddev_pop(F.col("DaysToDelivery").cast("double")).alias("LeadTimeDeviation"),
     )
@@ -276,9 +278,13 @@ def deliveries(lines: DataFrame, history: DataFrame) -> DataFrame:
     return df.withColumn("Late", F.col("PostingDate") > F.col("DueDate"))
 
 
-def service_level(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """1 - late deliveries / deliveries per source; a receipt on the due date is on time."""
-    out = deliveries(lines, history).groupBy("Source").agg(
+def service_level(lines: DataFrame, history: DataFrame, by: Sequence[str] = ("Source",)) -> DataFrame:
+    """1 - late deliveries / deliveries; a receipt on the due date is on time.
+
+    ``by`` names columns of ``deliveries``, such as Source, Item or DueDate; without any, all
+    deliveries make one row.
+    """
+    out = deliveries(lines, history).groupBy(*by).agg(
         F.count("DocId").cast("bigint").alias("Deliveries"),
         F.count_if("Late").cast("bigint").alias("LateDeliveries"),
     )

@@ -84,6 +84,37 @@ def test_lead_time_deviation_example(spark):
     assert r.Rows == 8 and r.LeadTimeDeviation == pytest.approx(2.0)
 
 
+def test_measures_follow_the_grouping_of_a_report(spark):
+    mart = spark.createDataFrame([("a", 1), ("a", 3), ("b", 5), (None, None)], "Region string, DaysToDelivery bigint")
+    got = {r.Region: (r.Rows, r.LeadTimeDeviation) for r in sup.lead_time_deviation(mart, ["Region"]).collect()}
+    assert got == {"a": (2, 1.0), "b": (1, 0.0), None: (0, None)}
+
+    items = spark.createDataFrame([("Low", D(2)), ("Low", D(4)), ("High", D(10)), ("High", None)], "Band string, QuantitySold decimal(28,4)")
+    assert {r.Band: (r.Items, r.SafetyStock) for r in mg.safety_stock(items, by=["Band"]).collect()} == {"Low": (2, 4.5), "High": (2, 15.0)}
+
+    lines = spark.createDataFrame(
+        [(s, "1", i, dt.date(2024, 3, 10)) for s in ("SAP", "TOTVS") for i in ("x", "y")], "Source string, PurchaseOrder string, Item string, DeliveryDate date"
+    )
+    history = spark.createDataFrame(
+        [(f"{s}{i}{d}", "GR", s, "1", i, dt.date(2024, 3, d)) for s, i, d in [("SAP", "x", 10), ("SAP", "y", 11), ("TOTVS", "x", 12), ("TOTVS", "x", 9)]],
+        "DocId string, DocType string, Source string, PurchaseOrder string, Item string, PostingDate date",
+    )
+    assert {r.Item: r.ServiceLevel for r in sup.service_level(lines, history, ["Item"]).collect()} == {"x": pytest.approx(2 / 3), "y": 0.0}
+    total = sup.service_level(lines, history, []).first()
+    assert (total.Deliveries, total.LateDeliveries, total.ServiceLevel) == (4, 2, 0.5)
+
+
+def test_rate_in_force_takes_the_latest_start(spark):
+    """Rates start on the 1st and the 10th; one of them is repeated and one has no value."""
+    rates = [("BRL", 1, D("0.2")), ("BRL", 10, D("0.3")), ("BRL", 10, D("0.3")), ("BRL", 20, None), ("EUR", 5, D("1.1")), (None, 1, D(9))]
+    rates = spark.createDataFrame([(c, dt.date(2024, 1, d), v) for c, d, v in rates], "Currency string, ValidFrom date, RateToUSD decimal(18,6)")
+    asked = [("BRL", 1), ("BRL", 9), ("BRL", 10), ("BRL", 31), ("BRL", 31), ("EUR", 4), ("EUR", 5), ("XXX", 5), (None, 5)]
+    rows = spark.createDataFrame([(i, c, dt.date(2024, 1, d)) for i, (c, d) in enumerate(asked)] + [(9, "EUR", None)], "id int, cur string, day date")
+    found = fin.rate_in_force(rows, rates, "cur", "day").orderBy("id")
+    assert found.columns == ["id", "cur", "day", "Rate"]
+    assert [r.Rate for r in found.collect()] == [D("0.2"), D("0.2"), D("0.3"), D("0.3"), D("0.3"), None, D("1.1"), None, None, None]
+
+
 LINES = ("Source string, PurchaseOrder string, LineNo bigint, Item string, Quantity decimal(18,4), "
          "UnitPrice decimal(18,4), OrderDate date, DeliveryDate date, Vendor string, DeliveredQty decimal(18,4), "
          "Discount decimal(18,4), DiscountPct decimal(18,4), PaymentTerms string")
