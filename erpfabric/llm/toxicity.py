@@ -22,7 +22,7 @@ from erpfabric.llm.decontamination import PLAIN
 
 MIN_TEXTS = 5
 DEVIATIONS = 4.5
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 TRAIN_ROWS = 6000
 
 

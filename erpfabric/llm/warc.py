@@ -77,7 +77,9 @@ def _head(record: dict, length: int, now: str) -> bytes:
 def write_archives(records: DataFrame, page_id: str = "page_id", url: str = "url") -> DataFrame:
     """Writes planned records to archives in the shared folder; returns their ``file`` names.
 
-    A task starts a new archive after ``ARCHIVE_BYTES``.
+    Payloads reach the writer as a row for each ``CHUNK`` bytes, one after the other, so a
+    task holds a batch of chunks and never a whole payload. A task starts a new archive after
+    ``ARCHIVE_BYTES``.
     """
     folder = run_dir(records.sparkSession, "warc")
     chosen = records.select(
@@ -86,22 +88,27 @@ def write_archives(records: DataFrame, page_id: str = "page_id", url: str = "url
         F.col("response_id").cast("string").alias("refers_to"),
         F.col("payload_digest").alias("digest"),
         F.col("payload_bytes").alias("length"),
-        F.when(F.col("response_id").isNull(), F.col("payload")).alias("payload"),
+        F.when(F.col("response_id").isNull(), F.col("payload_bytes")).otherwise(0).alias("stored"),
+        "payload",
     )
+    last = F.greatest(F.ceil(F.col("stored") / CHUNK) - 1, F.lit(0)).cast("int")
+    numbered = chosen.withColumn("last", last).select("*", F.explode(F.sequence(F.lit(0), "last")).alias("chunk"))
+    data = F.substring("payload", F.col("chunk") * CHUNK + 1, F.lit(CHUNK))
+    chunks = numbered.withColumn("data", F.when(F.col("stored") > 0, data)).drop("payload")
 
     def write(batches):
         now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        name, out = None, None
+        name, out, packer = None, None, None
         for batch in batches:
-            for i in range(batch.num_rows):
-                record = {c: batch.column(c)[i].as_py() for c in batch.schema.names[:-1]}
-                payload = memoryview(batch.column("payload")[i].as_buffer() or b"")
+            for row in batch.to_pylist():
                 if out is None:
                     name, out = files.create(folder, ".warc.gz")
-                packer = zlib.compressobj(1, wbits=31)
-                out.write(packer.compress(_head(record, len(HTTP) + len(payload), now) + HTTP))
-                for at in range(0, len(payload), CHUNK):
-                    out.write(packer.compress(payload[at : at + CHUNK]))
+                if row["chunk"] == 0:
+                    packer = zlib.compressobj(1, wbits=31)
+                    out.write(packer.compress(_head(row, len(HTTP) + row["stored"], now) + HTTP))
+                out.write(packer.compress(row["data"] or b""))
+                if row["chunk"] < row["last"]:
+                    continue
                 out.write(packer.compress(b"\r\n\r\n") + packer.flush())
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
@@ -111,7 +118,7 @@ def write_archives(records: DataFrame, page_id: str = "page_id", url: str = "url
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [name]})
 
-    return materialize(chosen.mapInArrow(write, "file string"))
+    return materialize(chunks.mapInArrow(write, "file string"))
 
 
 class _Members:

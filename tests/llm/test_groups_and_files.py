@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 import zlib
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from erpfabric.llm import chat, sharding, simhash, warc
@@ -48,6 +51,25 @@ def test_fingerprints_within_two_bits_are_linked(spark, monkeypatch, limit):
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
+def fingerprint(text: str | None, shingle: int) -> str:
+    """Every bit that more than half of the shingles' hashes have."""
+    lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    shingles = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
+    hashes = [xxhash.xxh64(x.encode(), seed=42).intdigest() for x in shingles]
+    return f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"
+
+
+def test_fingerprints_match_brute_force(spark, odd_docs):
+    chance = random.Random(5)
+    made = [" ".join(chance.choices(["A", "b", "Éa", "\u00a0", "漢", "x\n", "\t"], k=n)) for n in [*range(1, 9), 40, 300]]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    for frame in (docs, odd_docs):
+        texts = {r.doc_id: r.text for r in frame.collect()}
+        for r in simhash.near_duplicates(frame.select("doc_id", "text"), shingle=3).collect():
+            assert r.fingerprint == fingerprint(texts[r.doc_id], 3), r.doc_id
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     found = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicates(odd_docs).collect()}
     assert {k[0]: v for k, v in found.items() if k[1] == "0" * 16} == {3: 3, 4: 3, 6: 3}
@@ -66,12 +88,14 @@ def test_archives_return_all_payloads(spark, monkeypatch, chunk):
     rows = [(1, "http://a/ b", large), (2, None, large), (3, "c", odd), (4, "d", odd), (5, "e", None), (6, "f", ""), (7, "g", large), (None, "h", large)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     chunks = warc.read_archives(warc.write_archives(warc.plan_records(pages))).collect()
-    bodies, last = {}, {}
+    bodies, last, digests = {}, {}, {}
     for r in sorted(chunks, key=lambda r: r.chunk):
         name = r.record_id[len("<urn:page:") : -1]
         bodies[name] = bodies.get(name, b"") + r.data
         if r.is_last:
             last[name] = (r.record_type, r.refers_to, r.payload_bytes)
+            digests[name] = r.payload_digest
+    assert digests == {str(i): hashlib.sha1((html or "").encode()).hexdigest() for i, _, html in rows}
     size = len(large.encode())
     assert bodies["7"] == large.encode() and bodies["3"] == odd.encode() and bodies["5"] == b""
     assert last["7"] == ("response", None, size)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,17 @@ def test_measures_of_a_small_text():
     assert quality_rules.measure(text) == (21, 24, 2, 2, 20, 5, 11)
 
 
+def test_repeated_windows_match_brute_force():
+    """Texts of three words, so that windows of eight often repeat and overlap."""
+    chance = random.Random(6)
+    for n in [0, 7, 8, 9, 16, *[chance.randint(10, 400) for _ in range(60)]]:
+        words = chance.choices(["a", "b", "cc"], weights=[8, 1, 1], k=n)
+        windows = [tuple(words[i : i + 8]) for i in range(n - 7)]
+        hit = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+        found = dict(zip(quality_rules.MEASURES, quality_rules.measure(" ".join(words).encode()), strict=True))
+        assert (found["n_words"], found["n_repeat_words"]) == (n, len(hit))
+
+
 def test_rules_on_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (2, None)], "doc_id long, quality int")
     judged = quality_rules.judge(odd_docs, labels)
@@ -92,3 +105,15 @@ def test_severity_rises_with_the_grade(spark, odd_docs, no_docs):
     assert toxicity.score(odd_docs, model).where("not toxic").count() == 9
     assert toxicity.score(no_docs, model).count() == 0
     assert toxicity.score(odd_docs, toxicity.fit(frame.where("grade = 0"))).where("toxic").isEmpty()
+
+
+def test_toxic_texts_not_learned_from_are_found(spark, data_dir):
+    """A fifth of the labelled documents is held out; the labels are grades 0 and 1."""
+    labelled = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text").join(
+        spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").where("toxic is not null").select("doc_id", F.col("toxic").alias("grade")), "doc_id"
+    )
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(labelled.where(~held_out))
+    counts = {(r.grade, r.toxic): r["count"] for r in toxicity.score(labelled.where(held_out), model).groupBy("grade", "toxic").count().collect()}
+    assert counts[1, True] >= 0.85 * (counts[1, True] + counts.get((1, False), 0))
+    assert counts.get((0, True), 0) <= 0.01 * counts[0, False]
