@@ -42,10 +42,14 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - total, -500, 500)))
 
 
-def _vocabulary(found: list[set[bytes]], toxic: np.ndarray) -> list[bytes]:
+def _vocabulary(lines: list[bytes], toxic: np.ndarray) -> list[bytes]:
     """Features whose number of toxic texts is off its expected value by ``DEVIATIONS``."""
-    seen = Counter(w for words in found for w in words)
-    bad = Counter(w for words, t in zip(found, toxic.tolist(), strict=True) if t for w in words)
+    seen, bad = Counter(), Counter()
+    for line, is_toxic in zip(lines, toxic.tolist(), strict=True):
+        own = _features(line)
+        seen.update(own)
+        if is_toxic:
+            bad.update(own)
     rate = toxic.mean()
     return sorted(w for w, n in seen.items() if n >= MIN_TEXTS and abs(bad[w] - n * rate) > DEVIATIONS * np.sqrt(n * rate * (1 - rate)))
 
@@ -55,10 +59,10 @@ def train(lines: list[bytes], grades: np.ndarray, passes: int = 400, rate: float
     top = int(grades.max(initial=0))
     if top == 0 or grades.min() > 0:
         return OrdinalModel({}, np.full(max(top, 1), 20.0 if top == 0 else -20.0))
-    found = [_features(x) for x in lines]
-    words = _vocabulary(found, grades > 0)
+    words = _vocabulary(lines, grades > 0)
     number = {w: i for i, w in enumerate(words)}
-    pairs = [(i, number[w]) for i, own in enumerate(found) for w in own if w in number]
+    # Features are made a second time, as those of all texts together would fill the memory.
+    pairs = [(i, number[w]) for i, x in enumerate(lines) for w in _features(x) & number.keys()]
     rows, columns = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
     over = grades[:, None] > np.arange(top)
     share = np.clip(over.mean(axis=0), 1e-6, 1 - 1e-6)
